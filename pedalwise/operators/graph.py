@@ -26,7 +26,7 @@ def _step_done(df: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-7,
-                      steps_per_check: int = 8, max_checks: int = 200) -> DataFrame:
+                      steps_per_check: int = 5, max_checks: int = 200) -> DataFrame:
     """PageRank of a weighted directed graph.
 
     ``edges``: ``src``, ``dst``, ``weight`` (pairs may repeat; self loops
