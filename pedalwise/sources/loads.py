@@ -56,8 +56,11 @@ def export_holidays_csv(holidays: DataFrame, path: str) -> DataFrame:
     (out.coalesce(1).write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .csv(path))
+    # Read back as written: only an unquoted empty field is NULL, so the
+    # NULL marker is set to a text that never occurs in a field.
     return (holidays.sparkSession.read.schema("holiday_date string, holiday_name string")
             .option("header", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", "\u0000")
             .csv(path))
 
 
