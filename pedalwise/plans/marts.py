@@ -11,6 +11,7 @@ Results equal those computed from the row-level enriched trips because
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from pedalwise.functions import (
 )
 from pedalwise.operators.joins import attach_holidays, attach_weather, bounded_broadcast
 from pedalwise.plans.staging import stage_holidays, stage_trips, stage_weather
-from pedalwise.sources.tables import read_table
+from pedalwise.sources.tables import read_growing_table, read_table
 
 ENRICHED_COLUMNS = (
     "ride_id", "rideable_type", "member_casual", "started_at", "ended_at", "trip_duration_min",
@@ -157,8 +158,13 @@ def rider_summary(trips: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- jobs
 
 def staged_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Staged trips, weather and holidays from the stored raw tables."""
-    return (stage_trips(read_table(spark, source_dir, "raw_trips")),
+    """Staged trips, weather and holidays from the stored raw tables.
+
+    Staged trips are persisted (memory, spilling to disk) so that a report
+    using them in several branches deduplicates the raw trips only once.
+    """
+    trips = stage_trips(read_growing_table(spark, source_dir, "raw_trips"))
+    return (trips.persist(StorageLevel.MEMORY_AND_DISK),
             stage_weather(read_table(spark, source_dir, "raw_weather")),
             stage_holidays(read_table(spark, source_dir, "raw_holidays")))
 

@@ -30,7 +30,7 @@ from pedalwise.plans.staging import stage_holidays, stage_trips, stage_weather
 from pedalwise.sources import context
 from pedalwise.sources.landing import parse_trip_lines
 from pedalwise.sources.loads import publish, replace_table, write_table
-from pedalwise.sources.tables import new_work_dir, read_table
+from pedalwise.sources.tables import new_work_dir, read_growing_table, read_table
 
 # The 18 declared data tests, in report order.
 DECLARED_CHECKS = (
@@ -134,7 +134,7 @@ def nightly_refresh(landing_lines: DataFrame, raw_trips: DataFrame,
 
 def transform_and_test_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild, publish and test from the stored raw tables."""
-    return transform_and_test(read_table(spark, source_dir, "raw_trips"),
+    return transform_and_test(read_growing_table(spark, source_dir, "raw_trips"),
                               read_table(spark, source_dir, "raw_weather"),
                               read_table(spark, source_dir, "raw_holidays"),
                               new_work_dir(spark, "warehouse"))
@@ -147,8 +147,8 @@ def quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nightly_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """A full refresh over the stored landing lines, trips and responses."""
-    return nightly_refresh(read_table(spark, source_dir, "landing_lines"),
-                           read_table(spark, source_dir, "raw_trips"),
+    return nightly_refresh(read_growing_table(spark, source_dir, "landing_lines"),
+                           read_growing_table(spark, source_dir, "raw_trips"),
                            read_table(spark, source_dir, "weather_payloads"),
                            read_table(spark, source_dir, "holiday_payloads"),
                            new_work_dir(spark, "warehouse"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pedalwise.functions import RIDER_TYPES, clean_label, month_start, parse_local_time
 from pedalwise.sources.schemas import TRIP_COLUMNS
-from pedalwise.sources.tables import read_table
+from pedalwise.sources.tables import read_growing_table
 
 # Forms of a raw time text, checked in this order; anything else is 'other'.
 TIME_FORMS = (
@@ -97,24 +97,24 @@ def timestamp_format_profile(raw: DataFrame) -> DataFrame:
 
 def rider_type_spellings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rider-type spellings."""
-    return rider_type_spellings(read_table(spark, source_dir, "raw_trips"))
+    return rider_type_spellings(read_growing_table(spark, source_dir, "raw_trips"))
 
 
 def duplicate_ride_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ride ids loaded more than once."""
-    return duplicate_ride_report(read_table(spark, source_dir, "raw_trips"))
+    return duplicate_ride_report(read_growing_table(spark, source_dir, "raw_trips"))
 
 
 def file_load_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-file load summary."""
-    return file_load_summary(read_table(spark, source_dir, "raw_trips"))
+    return file_load_summary(read_growing_table(spark, source_dir, "raw_trips"))
 
 
 def late_trip_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start month against load month."""
-    return late_trip_arrivals(read_table(spark, source_dir, "raw_trips"))
+    return late_trip_arrivals(read_growing_table(spark, source_dir, "raw_trips"))
 
 
 def timestamp_format_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forms of the raw time texts."""
-    return timestamp_format_profile(read_table(spark, source_dir, "raw_trips"))
+    return timestamp_format_profile(read_growing_table(spark, source_dir, "raw_trips"))

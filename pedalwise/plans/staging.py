@@ -28,7 +28,12 @@ from pedalwise.functions import (
 )
 from pedalwise.operators.dedupe import ascending_nulls_last, keep_first
 from pedalwise.sources.schemas import TRIP_COLUMNS, WEATHER_READINGS
-from pedalwise.sources.tables import ROW_ID_COLUMNS, read_table, read_table_with_row_ids
+from pedalwise.sources.tables import (
+    ROW_ID_COLUMNS,
+    read_growing_table,
+    read_table,
+    read_table_with_row_ids,
+)
 
 # Service-area box for trip starts, closed on both ends (degrees).
 SERVICE_LAT = (41.6, 42.1)
@@ -58,14 +63,31 @@ STAGED_WEATHER_COLUMNS = ("weather_hour", "temp_c", "precip_mm", "wind_kmh", "fe
 
 # ---------------------------------------------------------------- trips
 
+# Parsed start and end, computed once per raw row and carried with it.
+PARSED_TIMES = ("_started", "_ended")
+
+
+def with_parsed_times(raw: DataFrame) -> DataFrame:
+    """Raw rows plus their parsed start and end times.
+
+    Parsing happens once, before any shuffle; the copy choice and every
+    cleaning rule then read the parsed columns instead of re-parsing text.
+    """
+    if all(c in raw.columns for c in PARSED_TIMES):
+        return raw
+    return raw.withColumns({"_started": parse_local_time("started_at"),
+                            "_ended": parse_local_time("ended_at")})
+
+
 def typed_trip_columns() -> list[Column]:
-    """Typing of the 13 raw trip columns, in staged order."""
+    """Typing of the 13 raw trip columns (rows carrying parsed times), in
+    staged order."""
     return [
         F.col("ride_id"),
         F.col("rideable_type"),
         clean_label("member_casual").alias("member_casual"),
-        parse_local_time("started_at").alias("started_at"),
-        parse_local_time("ended_at").alias("ended_at"),
+        F.col("_started").alias("started_at"),
+        F.col("_ended").alias("ended_at"),
         clean_name("start_station_name").alias("start_station_name"),
         F.col("start_station_id"),
         clean_name("end_station_name").alias("end_station_name"),
@@ -79,19 +101,20 @@ def typed_trip_columns() -> list[Column]:
 
 def type_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed trips; ``keep`` names extra raw columns carried unchanged."""
-    return raw.select(*typed_trip_columns(), *keep)
+    return with_parsed_times(raw).select(*typed_trip_columns(), *keep)
 
 
 def trip_order(extra: Sequence[str] = ()) -> list[Column]:
     """Which copy of a ride is kept: earliest parsed start (NULL last), then
     the raw columns ascending with NULL last, then ``extra`` tie-breakers."""
-    return [parse_local_time("started_at").asc_nulls_last()] + ascending_nulls_last(
+    return [F.col("_started").asc_nulls_last()] + ascending_nulls_last(
         list(TRIP_COLUMNS) + list(extra))
 
 
 def dedupe_raw_trips(raw: DataFrame, extra_order: Sequence[str] = ()) -> DataFrame:
-    """One raw row per ``ride_id`` (all NULL ids form one group)."""
-    return keep_first(raw, ["ride_id"], trip_order(extra_order))
+    """One raw row per ``ride_id`` (all NULL ids form one group), with its
+    parsed times."""
+    return keep_first(with_parsed_times(raw), ["ride_id"], trip_order(extra_order))
 
 
 def dedupe_trips(raw: DataFrame) -> DataFrame:
@@ -229,12 +252,12 @@ def stage_holidays(raw: DataFrame) -> DataFrame:
 
 def stage_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged trips from the stored raw trip table."""
-    return stage_trips(read_table(spark, source_dir, "raw_trips"))
+    return stage_trips(read_growing_table(spark, source_dir, "raw_trips"))
 
 
 def dedupe_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed raw trips, one copy per ride id."""
-    return dedupe_trips(read_table(spark, source_dir, "raw_trips"))
+    return dedupe_trips(read_growing_table(spark, source_dir, "raw_trips"))
 
 
 def stage_weather_job(spark: SparkSession, source_dir: str) -> DataFrame:

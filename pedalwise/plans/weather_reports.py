@@ -26,7 +26,7 @@ from pedalwise.plans.marts import (
 from pedalwise.plans.staging import stage_weather
 from pedalwise.sources.context import trip_span
 from pedalwise.sources.schemas import WEATHER_READINGS
-from pedalwise.sources.tables import read_table
+from pedalwise.sources.tables import read_growing_table, read_table
 
 # Width of the temperature bands, degrees C.
 TEMP_BAND_WIDTH = 2
@@ -187,7 +187,7 @@ def weather_demand_fit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def weather_coverage_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Span hours without a weather reading."""
     trips, weather, _ = staged_inputs(spark, source_dir)
-    span = trip_span(read_table(spark, source_dir, "raw_trips"))
+    span = trip_span(read_growing_table(spark, source_dir, "raw_trips"))
     return weather_coverage_gaps(span, hourly_trip_counts(trips), weather)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pedalwise.plans.staging import stage_holidays
 from pedalwise.sources import context
 from pedalwise.sources.landing import parse_trip_lines
-from pedalwise.sources.tables import new_work_dir, read_table
+from pedalwise.sources.tables import new_work_dir, read_growing_table, read_table
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -68,13 +68,13 @@ def export_holidays_csv(holidays: DataFrame, path: str) -> DataFrame:
 
 def load_trip_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse all landed trip files and write the raw trip table."""
-    rows = parse_trip_lines(read_table(spark, source_dir, "landing_lines"))
+    rows = parse_trip_lines(read_growing_table(spark, source_dir, "landing_lines"))
     return write_table(rows, f"{new_work_dir(spark, 'raw-trips')}/raw_trips")
 
 
 def trip_span_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last start date over all raw trip rows."""
-    return context.trip_span(read_table(spark, source_dir, "raw_trips"))
+    return context.trip_span(read_growing_table(spark, source_dir, "raw_trips"))
 
 
 def weather_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,23 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster's default
+    parallelism (for example one large unsplittable file) over that many
+    tasks. Inputs that already have enough splits are returned unchanged,
+    so no extra shuffle is added at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_growing_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a table that grows with the data (trips, landing lines), spread
+    over at least the default parallelism."""
+    return spread(read_table(spark, source_dir, name))
+
+
 def read_table_with_row_ids(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a Parquet table adding a stable identity per row.
 
@@ -31,11 +48,11 @@ def read_table_with_row_ids(spark: SparkSession, source_dir: str, name: str) ->
     ``monotonically_increasing_id`` it never depends on how tasks ran.
     """
     df = spark.read.parquet(table_path(source_dir, name))
-    return df.select(
+    return spread(df.select(
         "*",
         F.col("_metadata.file_path").alias(ROW_ID_COLUMNS[0]),
         F.col("_metadata.row_index").alias(ROW_ID_COLUMNS[1]),
-    )
+    ))
 
 
 def shared_dir(spark: SparkSession) -> str:
