@@ -23,6 +23,7 @@ from pedalwise.functions import (
     week_start,
 )
 from pedalwise.operators.joins import bounded_broadcast
+from pedalwise.operators.quantiles import exact_percentiles
 from pedalwise.plans.marts import (
     daily_demand,
     duration_seconds,
@@ -212,18 +213,19 @@ def _with_distance(trips: DataFrame) -> DataFrame:
 def trip_distance_stats(trips: DataFrame) -> DataFrame:
     """Straight-line distance per rider type: mean, exact median, total.
 
-    Distances are first counted per distinct value, so repeated station
-    pairs collapse before the median is taken.
+    Distances are continuous, so the median uses the size-checked exact
+    percentile operator: a rider type with very many distinct distances is
+    ranked across many tasks instead of one.
     """
     t = _with_distance(trips)
-    per_value = t.groupBy("member_casual", "distance_km").agg(F.count(F.lit(1)).alias("n"))
-    g = per_value.groupBy("member_casual").agg(
-        F.sum("n").cast("long").alias("trips_with_coords"),
-        F.sum(F.col("distance_km") * F.col("n")).alias("total_km"),
-        F.percentile("distance_km", 0.5, F.col("n")).alias("median_km"))
-    return g.select("member_casual", "trips_with_coords",
-                    (F.col("total_km") / F.col("trips_with_coords")).alias("avg_km"),
-                    "median_km", "total_km")
+    sums = t.groupBy("member_casual").agg(
+        F.count(F.lit(1)).alias("trips_with_coords"), F.sum("distance_km").alias("total_km"))
+    med = exact_percentiles(t, ["member_casual"], "distance_km", [0.5]).select(
+        F.col("member_casual").alias("_mc"), F.col("q0").alias("median_km"))
+    out = sums.join(med, sums["member_casual"].eqNullSafe(med["_mc"]), "left")
+    return out.select("member_casual", "trips_with_coords",
+                      (F.col("total_km") / F.col("trips_with_coords")).alias("avg_km"),
+                      "median_km", "total_km")
 
 
 def speed_outliers(trips: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwise.functions import hour_start, month_start, pct
+from pedalwise.operators.quantiles import exact_percentiles
 from pedalwise.plans.marts import duration_seconds, staged_inputs
 
 TOP_STATIONS_PER_MONTH = 10
@@ -118,7 +119,8 @@ def station_catalog(trips: DataFrame) -> DataFrame:
     """A station dimension derived from trips.
 
     Usual name = most frequent paired name (ties to the smallest); lat/lng
-    = exact medians of departure coordinates, taken over per-value counts.
+    = exact medians of departure coordinates (size-checked exact percentile
+    operator, so a very busy station is ranked across many tasks).
     """
     names = _station_names(trips)
     w = Window.partitionBy("station_id").orderBy(F.desc("n"), F.asc("name"))
@@ -131,11 +133,10 @@ def station_catalog(trips: DataFrame) -> DataFrame:
         F.col("end_station_id").alias("station_id")).agg(_count("arrivals"))
 
     def median_of(col: str) -> DataFrame:
-        v = trips.filter(F.col("start_station_id").isNotNull() & F.col(col).isNotNull())
-        per_value = v.groupBy(F.col("start_station_id").alias("station_id"), col).agg(
-            F.count(F.lit(1)).alias("n"))
-        return per_value.groupBy("station_id").agg(
-            F.percentile(col, 0.5, F.col("n")).alias(col.replace("start_", "")))
+        v = trips.filter(F.col("start_station_id").isNotNull()).select(
+            F.col("start_station_id").alias("station_id"), col)
+        return exact_percentiles(v, ["station_id"], col, [0.5]).select(
+            "station_id", F.col("q0").alias(col.replace("start_", "")))
 
     nodes = dep.select("station_id").unionByName(arr.select("station_id")).distinct()
     out = (nodes.join(usual, "station_id", "left").join(variants, "station_id", "left")

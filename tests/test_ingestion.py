@@ -11,7 +11,7 @@ import json
 import pytest
 
 from pedalwise.sources import context
-from pedalwise.sources.landing import line_quality, parse_trip_lines
+from pedalwise.sources.landing import line_quality, parse_trip_lines, read_trip_csv_files
 from pedalwise.sources.loads import export_holidays_csv
 from pedalwise.sources.tables import new_work_dir
 
@@ -164,3 +164,20 @@ def test_export_holidays_csv_round_trip(spark):
     text = spark.read.text(path).collect()
     assert text[0].value == "holiday_date,holiday_name"
     assert sum(1 for r in text if r.value.startswith("holiday_date")) == 1
+
+
+def test_csv_folder_reader_skips_malformed_rows_under_count(spark):
+    folder = new_work_dir(spark, "test-csv")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    good = "A,classic_bike,2025-01-01 10:00:00,2025-01-01 10:10:00,\"S, 1\",1,E,2,1,2,3,4,member"
+    body = "\n".join([HEADER, good, "B,classic_bike,x", good.replace("A,", "C,", 1) + ",extra",
+                      "D,classic_bike,a,b,,\\N,\"\",f,g,h,i,j,casual"])
+    with open(f"{local}/trips_2025_01.csv", "w") as fh:
+        fh.write(body + "\n")
+    df = read_trip_csv_files(spark, folder)
+    rows = sorted(df.collect(), key=lambda r: r.ride_id)
+    assert [r.ride_id for r in rows] == ["A", "D"]
+    assert df.count() == 2
+    assert rows[0].start_station_name == "S, 1"
+    assert rows[1].start_station_name is None and rows[1].start_station_id is None
+    assert rows[1].end_station_name == ""
