@@ -20,9 +20,8 @@ QUANTILES = (0.5, 0.9, 0.99)
 # Relative standard deviation of the distinct-count sketch; the guaranteed
 # 5% bound is five standard deviations.
 DISTINCT_RSD = 0.01
-# Heavy-hitter threshold in percent of departures, and the lowest share that
-# may still be reported.
-HEAVY_SHARE_PCT = 1.0
+# Stations with at least 1% of departures must be reported and none below
+# 0.9%; the exact share is compared with this floor between the two.
 REPORT_FLOOR_PCT = 0.95
 
 

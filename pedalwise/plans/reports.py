@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pedalwise.functions import (
     day_name,
-    exact_mean,
     haversine_km,
     is_weekend,
     month_start,
