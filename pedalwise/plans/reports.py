@@ -200,6 +200,19 @@ def duration_histogram(trips: DataFrame) -> DataFrame:
         _count("trips"))
 
 
+def hourly_duration_profile(trips: DataFrame) -> DataFrame:
+    """Rides, mean and exact median minutes per start hour and rider type:
+    short commute trips against long leisure trips through the day."""
+    ps = _per_second(trips, F.hour("started_at").alias("hour_of_day"), "member_casual")
+    g = ps.groupBy("hour_of_day", "member_casual").agg(
+        F.sum("n").cast("long").alias("rides"),
+        F.sum(F.col("secs") * F.col("n")).alias("_secs"),
+        F.percentile("secs", 0.5, F.col("n")).alias("_median_secs"))
+    return g.select("hour_of_day", "member_casual", "rides",
+                    (F.col("_secs") / (F.col("rides") * 60.0)).alias("avg_duration_min"),
+                    (F.col("_median_secs") / 60.0).alias("median_duration_min"))
+
+
 def _with_distance(trips: DataFrame) -> DataFrame:
     coords = ["start_lat", "start_lng", "end_lat", "end_lng"]
     all_known = F.col(coords[0]).isNotNull()
@@ -333,6 +346,11 @@ def duration_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return duration_histogram(_trips(spark, source_dir))
 
 
+def hourly_duration_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip length by start hour and rider type."""
+    return hourly_duration_profile(_trips(spark, source_dir))
+
+
 def trip_distance_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Straight-line distance statistics."""
     return trip_distance_stats(_trips(spark, source_dir))

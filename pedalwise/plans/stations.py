@@ -52,6 +52,29 @@ def station_hourly_net_flow(trips: DataFrame) -> DataFrame:
                     (F.col("arrivals") - F.col("departures")).alias("net_flow"))
 
 
+def station_daily_inventory(trips: DataFrame) -> DataFrame:
+    """Daily departures, arrivals, net flow and its running total per
+    station: how far each station's bike count drifts without rebalancing.
+
+    A trip departs on its start date and arrives on the date it ends. The
+    running total is a window over the per-station-day table, whose rows per
+    station are bounded by the days of the span.
+    """
+    events = trips.select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("trip_date").alias("date"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"),
+                 F.col("ended_at").cast("date").alias("date"), F.lit(0).alias("dep"),
+                 F.lit(1).alias("arr")))).alias("e")).select("e.*")
+    g = events.filter(F.col("station_id").isNotNull()).groupBy("station_id", "date").agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+    net = F.col("arrivals") - F.col("departures")
+    upto = Window.partitionBy("station_id").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return g.select("station_id", "date", "departures", "arrivals", net.alias("net_flow"),
+                    F.sum(net).over(upto).cast("long").alias("cumulative_net_flow"))
+
+
 def top_start_stations(trips: DataFrame, k: int = TOP_STATIONS_PER_MONTH) -> DataFrame:
     """The ``k`` busiest start stations per month and rider type.
 
@@ -182,6 +205,11 @@ def station_hourly_net_flow_job(spark: SparkSession, source_dir: str) -> DataFra
     return station_hourly_net_flow(_trips(spark, source_dir))
 
 
+def station_daily_inventory_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net flow and its running total per station."""
+    return station_daily_inventory(_trips(spark, source_dir))
+
+
 def top_start_stations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly top start stations per rider type."""
     return top_start_stations(_trips(spark, source_dir))

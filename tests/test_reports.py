@@ -139,3 +139,31 @@ def test_raw_profiles_count_every_row(spark, odd_dir):
     assert sum(r.rows for r in raw_profiles.file_load_summary(raw).collect()) == n
     forms = raw_profiles.timestamp_format_profile(raw).collect()
     assert sum(r.rows for r in forms if r.column_name == "started_at") == n
+
+
+def test_station_daily_inventory_running_total(staged):
+    trips, pdf = staged
+    dep = pdf[pdf.start_station_id.notna()].groupby(["start_station_id", "trip_date"]).size()
+    ends = pdf[pdf.end_station_id.notna()].assign(d=lambda x: x.ended_at.dt.date)
+    arr = ends.groupby(["end_station_id", "d"]).size()
+    got = {(r.station_id, r.date): r for r in stations.station_daily_inventory(trips).collect()}
+    keys = {(s, d) for s, d in dep.index} | {(s, d) for s, d in arr.index}
+    assert set(got) == keys
+    running = {}
+    for s, d in sorted(keys):
+        net = arr.get((s, d), 0) - dep.get((s, d), 0)
+        running[s] = running.get(s, 0) + net
+        r = got[(s, d)]
+        assert (r.departures, r.arrivals, r.net_flow, r.cumulative_net_flow) == (
+            dep.get((s, d), 0), arr.get((s, d), 0), net, running[s])
+
+
+def test_hourly_duration_profile_medians(staged):
+    trips, pdf = staged
+    got = {(r.hour_of_day, r.member_casual): r for r in reports.hourly_duration_profile(trips).collect()}
+    t = pdf[pdf.member_casual.notna()].assign(h=lambda x: x.started_at.dt.hour)
+    for (h, mc), g in t.groupby(["h", "member_casual"]):
+        r = got[(h, mc)]
+        assert r.rides == len(g)
+        assert r.median_duration_min == pytest.approx(float(np.median(g.trip_duration_min)), rel=1e-9)
+        assert r.avg_duration_min == pytest.approx(float(g.trip_duration_min.mean()), rel=1e-9)
