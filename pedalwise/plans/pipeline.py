@@ -30,7 +30,7 @@ from pedalwise.plans.staging import stage_holidays, stage_trips, stage_weather
 from pedalwise.sources import context
 from pedalwise.sources.landing import parse_trip_lines
 from pedalwise.sources.loads import publish, replace_table, write_table
-from pedalwise.sources.tables import new_work_dir, read_growing_table, read_table
+from pedalwise.sources.tables import new_work_dir, path_exists, read_growing_table, read_table
 
 # The 18 declared data tests, in report order.
 DECLARED_CHECKS = (
@@ -90,11 +90,12 @@ def transform_and_test(raw_trips: DataFrame, raw_weather: DataFrame, raw_holiday
     return write_table(quality_report(datasets), f"{warehouse.rstrip('/')}/quality_report")
 
 
-def append_new_files(lines: DataFrame, raw_table: DataFrame) -> DataFrame:
+def new_file_rows(lines: DataFrame, raw_table: DataFrame) -> DataFrame:
     """Raw trip rows of landed files whose name the raw table does not hold.
 
     The set of loaded file names is small (one per landed file) and
-    size-checked before it is broadcast for the anti-join.
+    size-checked before it is broadcast for the anti-join. ``loaded_at`` of
+    the new rows is the file's landing time.
     """
     loaded = bounded_broadcast(raw_table.select(F.col("source_file").alias("file_name")).distinct())
     fresh = lines.join(loaded, "file_name", "left_anti")
@@ -104,6 +105,22 @@ def append_new_files(lines: DataFrame, raw_table: DataFrame) -> DataFrame:
                      "source_file", "left").drop("line_no")
 
 
+def append_landed_files(lines: DataFrame, raw_trips: DataFrame, appended_path: str) -> DataFrame:
+    """Append rows of not-yet-loaded landed files to ``appended_path`` and
+    return the whole raw trip table: the existing rows plus every appended
+    file. Existing rows are never rewritten; a run without new files
+    appends nothing."""
+    spark = raw_trips.sparkSession
+    cols = raw_trips.columns
+    current = raw_trips
+    if path_exists(spark, appended_path):
+        current = raw_trips.unionByName(spark.read.parquet(appended_path).select(*cols))
+    new_rows = new_file_rows(lines, current).select(
+        *[F.col(c).cast(raw_trips.schema[c].dataType) for c in cols])
+    new_rows.write.mode("append").parquet(appended_path)
+    return raw_trips.unionByName(spark.read.parquet(appended_path).select(*cols))
+
+
 def nightly_refresh(landing_lines: DataFrame, raw_trips: DataFrame,
                     weather_payloads: DataFrame, holiday_payloads: DataFrame,
                     warehouse: str) -> DataFrame:
@@ -115,10 +132,7 @@ def nightly_refresh(landing_lines: DataFrame, raw_trips: DataFrame,
     then transform, publish and test.
     """
     base = warehouse.rstrip("/")
-    raw_cols = raw_trips.columns
-    new_rows = append_new_files(landing_lines, raw_trips).select(
-        *[F.col(c).cast(raw_trips.schema[c].dataType) for c in raw_cols])
-    all_trips = write_table(raw_trips.unionByName(new_rows), f"{base}/raw_trips")
+    all_trips = append_landed_files(landing_lines, raw_trips, f"{base}/raw_trips_landed")
     span = context.trip_span(all_trips)
     weather = context.latest_good_weather(weather_payloads)
     holidays = context.holidays_for_span(holiday_payloads, span)

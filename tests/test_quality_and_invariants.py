@@ -92,3 +92,17 @@ def test_funnel_sums_to_raw_rows_and_matches_rejections(spark, odd_dir):
     assert funnel["kept"] == staging.stage_trips_job(spark, odd_dir).count()
     rejected = staging.rejected_trips_job(spark, odd_dir)
     assert rejected.count() == raw_rows - funnel["kept"]
+
+
+def test_nightly_refresh_twice_appends_nothing_new(spark, small_dir):
+    inputs = [read_table(spark, small_dir, t) for t in
+              ("landing_lines", "raw_trips", "weather_payloads", "holiday_payloads")]
+    warehouse = new_work_dir(spark, "test-nightly")
+    first = sorted(map(tuple, pipeline.nightly_refresh(*inputs, warehouse).collect()))
+    appended = spark.read.parquet(f"{warehouse}/raw_trips_landed").count()
+    second = sorted(map(tuple, pipeline.nightly_refresh(*inputs, warehouse).collect()))
+    assert first == second
+    assert spark.read.parquet(f"{warehouse}/raw_trips_landed").count() == appended > 0
+    staged = spark.read.parquet(f"{warehouse}/stage_trips").count()
+    assert staged == staging.stage_trips(pipeline.append_landed_files(
+        inputs[0], inputs[1], f"{warehouse}/raw_trips_landed")).count()
