@@ -30,6 +30,26 @@ DEPENDS_ON = {
     "duration_histogram": ("stage_trips",),
     "duration_percentiles": ("stage_trips",),
     "cleaning_funnel": ("typed_trips",),
+    "station_daily_departures": ("stage_trips",),
+    "round_trips_by_station": ("stage_trips",),
+    "geo_bad_by_station": ("stage_trips",),
+    "station_missing_daily": ("stage_trips",),
+    "member_share_daily": ("stage_trips",),
+    "rideable_type_mix": ("stage_trips",),
+    "rider_type_spellings": (),
+    "file_load_summary": ("typed_trips",),
+    "late_trip_arrivals": ("typed_trips",),
+    "raw_row_counts": (),
+    "weekly_rides": ("stage_trips",),
+    "electric_dockless_share": ("stage_trips",),
+    "daily_weather_summary": ("stage_weather",),
+    "trips_without_weather": ("stage_trips", "stage_weather"),
+    "weather_coverage_gaps": ("typed_trips", "stage_trips", "stage_weather"),
+    "station_hourly_net_flow": ("stage_trips",),
+    "top_start_stations": ("stage_trips",),
+    "top_od_pairs": ("stage_trips",),
+    "rolling_7day_rides": ("stage_trips",),
+    "day_over_day_change": ("stage_trips",),
 }
 
 # Results that have a reference statement (helper statements excluded).
