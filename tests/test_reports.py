@@ -167,3 +167,33 @@ def test_hourly_duration_profile_medians(staged):
         assert r.rides == len(g)
         assert r.median_duration_min == pytest.approx(float(np.median(g.trip_duration_min)), rel=1e-9)
         assert r.avg_duration_min == pytest.approx(float(g.trip_duration_min.mean()), rel=1e-9)
+
+
+def test_weather_demand_fit_matches_least_squares(spark):
+    rng = np.random.default_rng(3)
+    days = pd.date_range("2025-01-01", periods=40).date
+    rows = []
+    for i, d in enumerate(days):
+        temp, rain = float(rng.normal(10, 5)), float(abs(rng.normal(1, 1)))
+        for mc in ("member", "casual"):
+            rides = int(100 + 3 * temp - 7 * rain + rng.normal(0, 4)) + (5 if mc == "casual" else 0)
+            rows.append((d, mc, rides, temp, rain))
+    rows.append((days[0], "subscriber", 9, 1.0, 1.0))
+    daily = spark.createDataFrame(rows, "trip_date date, member_casual string, rides long, "
+                                        "avg_temp_c double, total_precip_mm double")
+    got = {r.member_casual: r for r in wr.weather_demand_fit(daily).collect()}
+    assert set(got) == {"member", "casual"}
+    for mc in ("member", "casual"):
+        sub = [r for r in rows if r[1] == mc]
+        x = np.array([[1.0, r[3], r[4]] for r in sub])
+        y = np.array([float(r[2]) for r in sub])
+        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+        resid = y - x @ coef
+        r2 = 1 - (resid @ resid) / ((y - y.mean()) @ (y - y.mean()))
+        r = got[mc]
+        assert r.days == 40
+        assert [r.intercept, r.temp_coef, r.precip_coef, r.r_squared] == pytest.approx(
+            [coef[0], coef[1], coef[2], r2], rel=1e-9)
+    two = daily.filter("trip_date <= date'2025-01-02'")
+    for r in wr.weather_demand_fit(two).collect():
+        assert r.days == 2 and r.intercept is None and r.r_squared is None
