@@ -18,7 +18,8 @@ DEPENDS_ON = {
     "typed_trips": (),
     "dedupe_trips": ("typed_trips",),
     "stage_trips": ("dedupe_trips",),
-    "stage_weather": (),
+    "typed_weather": (),
+    "stage_weather": ("typed_weather",),
     "stage_holidays": (),
     "enrich_trips": ("stage_trips", "stage_weather", "stage_holidays"),
     "hourly_pattern": ("enrich_trips",),
@@ -50,10 +51,22 @@ DEPENDS_ON = {
     "top_od_pairs": ("stage_trips",),
     "rolling_7day_rides": ("stage_trips",),
     "day_over_day_change": ("stage_trips",),
+    "weather_reingest_changes": ("typed_weather", "stage_weather"),
+    "holiday_effect": ("stage_trips", "stage_holidays"),
+    "weekday_hour_profile": ("stage_trips",),
+    "peak_hour_per_day": ("stage_trips",),
+    "rides_by_weather_bucket": ("daily_demand",),
+    "daypart_weather_sensitivity": ("daypart_demand",),
+    "rain_vs_dry_hours": ("enrich_trips",),
+    "hourly_temperature_response": ("enrich_trips",),
+    "temperature_duration_effect": ("enrich_trips",),
+    "duplicate_ride_report": ("typed_trips",),
+    "timestamp_format_profile": ("typed_trips",),
+    "station_name_conflicts": ("stage_trips",),
 }
 
 # Results that have a reference statement (helper statements excluded).
-REFERENCE_QUERIES = tuple(n for n in DEPENDS_ON if n != "typed_trips")
+REFERENCE_QUERIES = tuple(n for n in DEPENDS_ON if n not in ("typed_trips", "typed_weather"))
 
 
 def _text(name: str) -> str:

@@ -1,16 +1,6 @@
 -- One reading per parsed hour, latest ingestion first (NULL stamp latest).
 SELECT weather_hour, temp_c, precip_mm, wind_kmh, feels_like_c
-FROM (
-    SELECT
-        CASE WHEN regexp_full_match(trim(weather_time), '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?')
-             THEN try_cast(trim(weather_time) AS TIMESTAMP) END AS weather_hour,
-        CASE WHEN regexp_full_match(trim(temperature_2m), '[+-]?(\d+(\.\d*)?|\.\d+)') THEN try_cast(trim(temperature_2m) AS DOUBLE) END AS temp_c,
-        CASE WHEN regexp_full_match(trim(precipitation), '[+-]?(\d+(\.\d*)?|\.\d+)') THEN try_cast(trim(precipitation) AS DOUBLE) END AS precip_mm,
-        CASE WHEN regexp_full_match(trim(wind_speed_10m), '[+-]?(\d+(\.\d*)?|\.\d+)') THEN try_cast(trim(wind_speed_10m) AS DOUBLE) END AS wind_kmh,
-        CASE WHEN regexp_full_match(trim(apparent_temperature), '[+-]?(\d+(\.\d*)?|\.\d+)') THEN try_cast(trim(apparent_temperature) AS DOUBLE) END AS feels_like_c,
-        _ingested_at
-    FROM raw_weather
-)
+FROM typed_weather
 QUALIFY row_number() OVER (
     PARTITION BY weather_hour
     ORDER BY _ingested_at DESC NULLS FIRST, temp_c ASC NULLS LAST, precip_mm ASC NULLS LAST,

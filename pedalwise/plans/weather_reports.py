@@ -159,7 +159,7 @@ def daypart_weather_sensitivity(daypart: DataFrame) -> DataFrame:
     """Average rides per date-daypart slot by precipitation bucket."""
     g = daypart.groupBy("daypart", "precip_bucket", "member_casual").agg(
         F.count_distinct("trip_date").alias("slots"), F.sum("rides").cast("long").alias("rides"),
-        exact_mean("avg_temp_c").alias("avg_temp_c"))
+        F.avg("avg_temp_c").alias("avg_temp_c"))
     return g.select("daypart", "precip_bucket", "member_casual", "slots", "rides",
                     (F.col("rides") / F.col("slots")).alias("avg_rides_per_slot"), "avg_temp_c")
 
