@@ -63,6 +63,18 @@ DEPENDS_ON = {
     "duplicate_ride_report": ("typed_trips",),
     "timestamp_format_profile": ("typed_trips",),
     "station_name_conflicts": ("stage_trips",),
+    "trip_span": ("typed_trips",),
+    "weather_requests": ("typed_trips", "trip_span"),
+    "holiday_requests": ("typed_trips", "trip_span"),
+    "export_holidays_csv": ("stage_holidays",),
+    "trips_within_period": ("stage_trips",),
+    "upsert_staged_trips": ("stage_trips",),
+    "merge_weather_readings": ("stage_weather",),
+    "trip_distance_stats": ("stage_trips",),
+    "speed_outliers": ("stage_trips",),
+    "station_daily_inventory": ("stage_trips",),
+    "hourly_duration_profile": ("stage_trips",),
+    "rejected_trips": ("typed_trips",),
 }
 
 # Results that have a reference statement (helper statements excluded).

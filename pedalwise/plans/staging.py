@@ -184,11 +184,13 @@ def classify_raw_trips(raw: DataFrame, row_id: Sequence[str] = ROW_ID_COLUMNS) -
     for the row that becomes a staged trip.
 
     ``row_id`` columns identify each raw row (exact repeats included). The
-    kept copy per ride is chosen with the row id as last tie-breaker; the
+    kept copy per ride is chosen as in staging, then by source file and load
+    time, then by the row id, so exactly one row is kept; the
     rows are then matched back by row id, a unique key, so the join has no
     hot key even when one ride id holds a large share of the rows.
     """
-    kept = dedupe_raw_trips(raw, extra_order=row_id)
+    load_cols = [c for c in ("source_file", "loaded_at") if c in raw.columns]
+    kept = dedupe_raw_trips(raw, extra_order=load_cols + list(row_id))
     kept_reason = type_trips(kept, keep=row_id).select(
         *row_id, F.coalesce(rejection_reason(), F.lit("kept")).alias("_kept_reason"))
     joined = raw.join(kept_reason, list(row_id), "left")
