@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.plans.staging import stage_holidays
 from pedalwise.sources import context
-from pedalwise.sources.landing import parse_trip_lines
+from pedalwise.sources.landing import split_trip_lines
 from pedalwise.sources.tables import new_work_dir, read_growing_table, read_table
 
 
@@ -66,10 +67,26 @@ def export_holidays_csv(holidays: DataFrame, path: str) -> DataFrame:
 
 # ----------------------------------------------------------------- jobs
 
+def load_trip_lines(lines: DataFrame, target_dir: str) -> DataFrame:
+    """Parse landed lines once, write the well-formed rows as the raw trip
+    table and a per-file load report (data lines, loaded rows, skipped
+    malformed lines) beside it; return the raw trip table read back."""
+    parsed = split_trip_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    base = target_dir.rstrip("/")
+    raw = write_table(parsed.filter("well_formed").drop("well_formed"), f"{base}/raw_trips")
+    report = parsed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("well_formed")).alias("loaded_rows"),
+        F.count_if(~F.col("well_formed")).alias("malformed_lines"))
+    write_table(report, f"{base}/load_report")
+    parsed.unpersist()
+    return raw
+
+
 def load_trip_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse all landed trip files and write the raw trip table."""
-    rows = parse_trip_lines(read_growing_table(spark, source_dir, "landing_lines"))
-    return write_table(rows, f"{new_work_dir(spark, 'raw-trips')}/raw_trips")
+    lines = read_growing_table(spark, source_dir, "landing_lines")
+    return load_trip_lines(lines, new_work_dir(spark, "raw-trips"))
 
 
 def trip_span_job(spark: SparkSession, source_dir: str) -> DataFrame:

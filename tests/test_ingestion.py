@@ -12,7 +12,7 @@ import pytest
 
 from pedalwise.sources import context
 from pedalwise.sources.landing import line_quality, parse_trip_lines, read_trip_csv_files
-from pedalwise.sources.loads import export_holidays_csv
+from pedalwise.sources.loads import export_holidays_csv, load_trip_lines
 from pedalwise.sources.tables import new_work_dir
 
 HEADER = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,"
@@ -181,3 +181,12 @@ def test_csv_folder_reader_skips_malformed_rows_under_count(spark):
     assert rows[0].start_station_name == "S, 1"
     assert rows[1].start_station_name is None and rows[1].start_station_id is None
     assert rows[1].end_station_name == ""
+
+
+def test_load_writes_rows_and_counts_malformed_lines(spark):
+    good = "A,classic_bike,2025-01-01 10:00:00,2025-01-01 10:10:00,S,1,E,2,1,2,3,4,casual"
+    target = new_work_dir(spark, "test-load")
+    raw = load_trip_lines(lines_df(spark, [good, "broken,line", ""]), target)
+    assert raw.count() == 1
+    report = spark.read.parquet(f"{target}/load_report").first()
+    assert (report.data_lines, report.loaded_rows, report.malformed_lines) == (3, 1, 2)
