@@ -16,9 +16,9 @@ def rows(df):
 def test_upsert_equals_rebuild_after_every_merge(spark, odd_dir):
     raw = read_table(spark, odd_dir, "raw_trips")
     loads = incremental.trip_loads(raw)
-    store = incremental.StagedTripStore(spark, new_work_dir(spark, "test-upsert"))
+    store = incremental.StagedTripStore(spark, new_work_dir(spark, "test-upsert"), snapshot_every=2)
     seen = None
-    for load in loads[:3]:
+    for load in loads[:4]:
         seen = load if seen is None else seen.unionByName(load)
         got = store.merge(load)
         want = staging.stage_trips(seen).select(*incremental.UPSERT_TRIP_COLUMNS)
