@@ -1,0 +1 @@
+"""Reusable DataFrame operators: dedupe, bounded joins, data tests, graphs, quantiles."""

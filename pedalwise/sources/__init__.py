@@ -1,0 +1 @@
+"""Readers and writers of the raw layer: schemas, landed files, context payloads."""
