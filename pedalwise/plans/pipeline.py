@@ -12,6 +12,8 @@ so the raw trips are deduplicated exactly once per run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,21 +58,35 @@ DECLARED_CHECKS = (
 
 
 def build_datasets(raw_trips: DataFrame, raw_weather: DataFrame, raw_holidays: DataFrame,
-                   warehouse: str) -> dict[str, DataFrame]:
+                   warehouse: str, parallel_jobs: int = 4) -> dict[str, DataFrame]:
     """Stage, enrich and build the four marts, publishing each under
-    ``warehouse``. Returns the published datasets by name."""
-    out = {}
-    out["stage_trips"] = publish(stage_trips(raw_trips), "stage_trips", warehouse)
-    out["stage_weather"] = publish(stage_weather(raw_weather), "stage_weather", warehouse)
-    out["stage_holidays"] = publish(stage_holidays(raw_holidays), "stage_holidays", warehouse)
-    trips, weather, holidays = out["stage_trips"], out["stage_weather"], out["stage_holidays"]
-    out["enrich_trips"] = publish(enrich_trips(trips, weather, holidays), "enrich_trips", warehouse)
-    # One small table of counts per start hour feeds three marts.
-    counts = hourly_trip_counts(trips).cache()
-    out["hourly_pattern"] = publish(hourly_pattern(counts), "hourly_pattern", warehouse)
-    out["daily_demand"] = publish(daily_demand(counts, weather, holidays), "daily_demand", warehouse)
-    out["daypart_demand"] = publish(daypart_demand(counts, weather), "daypart_demand", warehouse)
-    out["rider_summary"] = publish(rider_summary(trips), "rider_summary", warehouse)
+    ``warehouse``. Returns the published datasets by name.
+
+    Datasets that do not depend on each other are written by concurrent
+    Spark jobs (the three staged inputs first, then enrichment and the four
+    marts, which read the published staged tables).
+    """
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        staged = {
+            "stage_trips": pool.submit(publish, stage_trips(raw_trips), "stage_trips", warehouse),
+            "stage_weather": pool.submit(publish, stage_weather(raw_weather), "stage_weather",
+                                         warehouse),
+            "stage_holidays": pool.submit(publish, stage_holidays(raw_holidays), "stage_holidays",
+                                          warehouse),
+        }
+        out = {name: f.result() for name, f in staged.items()}
+        trips, weather, holidays = out["stage_trips"], out["stage_weather"], out["stage_holidays"]
+        # One small table of counts per start hour feeds three marts.
+        counts = hourly_trip_counts(trips).cache()
+        derived = {
+            "enrich_trips": enrich_trips(trips, weather, holidays),
+            "hourly_pattern": hourly_pattern(counts),
+            "daily_demand": daily_demand(counts, weather, holidays),
+            "daypart_demand": daypart_demand(counts, weather),
+            "rider_summary": rider_summary(trips),
+        }
+        futures = {name: pool.submit(publish, df, name, warehouse) for name, df in derived.items()}
+        out.update({name: f.result() for name, f in futures.items()})
     return out
 
 
