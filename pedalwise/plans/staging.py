@@ -193,7 +193,8 @@ def classify_raw_trips(raw: DataFrame, row_id: Sequence[str] = ROW_ID_COLUMNS) -
     kept = dedupe_raw_trips(raw, extra_order=load_cols + list(row_id))
     kept_reason = type_trips(kept, keep=row_id).select(
         *row_id, F.coalesce(rejection_reason(), F.lit("kept")).alias("_kept_reason"))
-    joined = raw.join(kept_reason, list(row_id), "left")
+    # Both sides grow with the data: never broadcast, sort-merge on the key.
+    joined = raw.join(kept_reason.hint("merge"), list(row_id), "left")
     reason = F.coalesce(F.col("_kept_reason"), F.lit("duplicate"))
     return joined.withColumn("reason", F.when(reason != "kept", reason)).drop("_kept_reason")
 
