@@ -148,6 +148,8 @@ def nightly_refresh(landing_lines: DataFrame, raw_trips: DataFrame,
     then transform, publish and test.
     """
     base = warehouse.rstrip("/")
+    if context.good_weather_payloads(weather_payloads).limit(1).count() == 0:
+        raise context.FetchError("no good weather response: raw weather is left unchanged")
     all_trips = append_landed_files(landing_lines, raw_trips, f"{base}/raw_trips_landed")
     span = context.trip_span(all_trips)
     weather = context.latest_good_weather(weather_payloads)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pedalwise.operators.quality import Check, run_checks
 from pedalwise.plans import marts, pipeline, staging
-from pedalwise.sources.tables import new_work_dir, read_table
+from pedalwise.sources.context import FetchError
+from pedalwise.sources.tables import new_work_dir, path_exists, read_table
 
 
 def test_checks_report_failures(spark):
@@ -106,3 +108,13 @@ def test_nightly_refresh_twice_appends_nothing_new(spark, small_dir):
     staged = spark.read.parquet(f"{warehouse}/stage_trips").count()
     assert staged == staging.stage_trips(pipeline.append_landed_files(
         inputs[0], inputs[1], f"{warehouse}/raw_trips_landed")).count()
+
+
+def test_nightly_refresh_fails_before_replacing_without_good_weather(spark, small_dir):
+    payloads = read_table(spark, small_dir, "weather_payloads").withColumn("status_code", F.lit(502))
+    inputs = [read_table(spark, small_dir, "landing_lines"), read_table(spark, small_dir, "raw_trips"),
+              payloads, read_table(spark, small_dir, "holiday_payloads")]
+    warehouse = new_work_dir(spark, "test-nightly-bad")
+    with pytest.raises(FetchError):
+        pipeline.nightly_refresh(*inputs, warehouse)
+    assert not path_exists(spark, f"{warehouse}/raw_weather")
