@@ -75,10 +75,17 @@ DEPENDS_ON = {
     "station_daily_inventory": ("stage_trips",),
     "hourly_duration_profile": ("stage_trips",),
     "rejected_trips": ("typed_trips",),
+    "station_catalog": ("stage_trips",),
+    "quality_report": ("stage_trips", "stage_weather", "stage_holidays", "enrich_trips",
+                       "daily_demand", "daypart_demand", "rider_summary"),
 }
 
+# Results stated by another result's statement.
+SAME_AS = {"transform_and_test": "quality_report"}
+
 # Results that have a reference statement (helper statements excluded).
-REFERENCE_QUERIES = tuple(n for n in DEPENDS_ON if n not in ("typed_trips", "typed_weather"))
+REFERENCE_QUERIES = tuple(n for n in DEPENDS_ON if n not in ("typed_trips", "typed_weather")) \
+    + tuple(SAME_AS)
 
 
 def _text(name: str) -> str:
@@ -95,6 +102,7 @@ def _closure(name: str, seen: list[str]) -> list[str]:
 
 def reference_sql(name: str) -> str:
     """A self-contained DuckDB query for result ``name``."""
+    name = SAME_AS.get(name, name)
     deps = _closure(name, [])
     body = f"SELECT * FROM (\n{_text(name)}\n) AS result"
     if not deps:
