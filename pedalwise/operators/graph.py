@@ -35,9 +35,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1
     teleport term; with both spread evenly the ranks are the normalised
     solution of ``x = (1 - d) / N + d * P x`` without the dangling term, so
     each step is one join and one aggregation with no driver round trip.
-    Several steps run between checkpoints; iteration stops when the largest
-    relative change over those steps is below ``tol``. Returns ``node``,
-    ``pagerank`` summing to 1.
+    Several steps run between checkpoints; after two plain blocks the
+    iterate jumps ahead by the estimated geometric tail of its changes.
+    Iteration stops when the largest relative change over a block is below
+    ``tol``. Returns ``node``, ``pagerank`` summing to 1.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_w = e.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_w"))
@@ -58,21 +59,40 @@ def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1
     nodes = _step_done(nodes.repartition(parts, "node"))
     broadcast_ok = n <= MAX_BROADCAST_ROWS
     base = F.lit((1.0 - damping) / n)
+
+    def step(x: DataFrame) -> DataFrame:
+        r = F.broadcast(x) if broadcast_ok else x
+        inflow = (trans.join(r.select(F.col("node").alias("src"), "x"), "src")
+                  .groupBy("node")
+                  .agg(F.sum(F.col("share") * F.col("x")).alias("inflow")))
+        return nodes.join(inflow, "node", "left").select(
+            "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x"))
+
     x = _step_done(nodes.select("node", F.lit(1.0 / n).alias("x")))
+    last_change, jumped = None, False
     for _ in range(max_checks):
-        prev = x
+        start = x
         for _ in range(steps_per_check):
-            r = F.broadcast(x) if broadcast_ok else x
-            inflow = (trans.join(r.select(F.col("node").alias("src"), "x"), "src")
-                      .groupBy("node")
-                      .agg(F.sum(F.col("share") * F.col("x")).alias("inflow")))
-            x = nodes.join(inflow, "node", "left").select(
-                "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x"))
+            x = step(x)
         x = _step_done(x)
-        change = (x.join(prev.withColumnRenamed("x", "old"), "node")
-                  .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0])
-        if change is not None and change < tol:
+        pair = x.join(start.withColumnRenamed("x", "old"), "node")
+        stats = pair.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")).alias("rel"),
+                         F.max(F.abs(F.col("x") - F.col("old"))).alias("abs")).first()
+        # |T^m(y) - y| bounds the distance of y to the fixed point, whether y
+        # was reached by iterating or by the jump below.
+        if stats["rel"] is not None and stats["rel"] < tol:
             break
+        # Geometric-tail jump: with two plain blocks the ratio of their
+        # changes estimates the decay rate, and the iterate moves ahead by
+        # the remaining geometric sum of changes.
+        if last_change and not jumped and stats["abs"]:
+            rho = stats["abs"] / last_change
+            if 0.0 < rho < 0.95:
+                ahead = F.col("x") + (F.col("x") - F.col("old")) * F.lit(rho / (1.0 - rho))
+                x = _step_done(pair.select("node", F.greatest(ahead, base).alias("x")))
+                jumped, last_change = True, None
+                continue
+        jumped, last_change = False, stats["abs"]
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
 
