@@ -8,7 +8,7 @@ station is cheaper than any sketch and has no error at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.functions import RIDER_TYPES, month_start
@@ -55,9 +55,11 @@ def approx_distinct_od_pairs_monthly(trips: DataFrame) -> DataFrame:
 def approx_top_start_stations(trips: DataFrame) -> DataFrame:
     """Start stations with at least 1% of departures, with their share."""
     t = trips.filter(F.col("start_station_id").isNotNull())
-    per_station = t.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("n"))
-    # The total runs over the per-station table, one row per station.
-    share = 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy())
+    per_station = t.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("n")).cache()
+    # One number, the total of departures, is brought to the driver.
+    total = per_station.agg(F.sum("n")).first()[0] or 0
+    # With no departures there are no station rows and the share is unused.
+    share = F.lit(100.0) * F.col("n") / F.lit(float(max(total, 1)))
     out = per_station.select("start_station_id", share.alias("est_share_pct"))
     return out.filter(F.col("est_share_pct") >= REPORT_FLOOR_PCT)
 
