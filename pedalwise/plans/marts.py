@@ -94,10 +94,11 @@ def daily_demand(counts: DataFrame, weather: DataFrame, holidays: DataFrame) ->
     rides = c.groupBy("trip_date", "member_casual", "is_weekend").agg(
         F.sum("rides").cast("long").alias("rides"))
     hw = _active_hour_weather(counts, weather)
-    day = hw.groupBy("trip_date").agg(
+    # One row per date of the span: counted, then broadcast.
+    day = bounded_broadcast(hw.groupBy("trip_date").agg(
         exact_mean("temp_c").alias("avg_temp_c"),
         exact_sum("precip_mm").alias("total_precip_mm"),
-        exact_mean("wind_kmh").alias("avg_wind_kmh"))
+        exact_mean("wind_kmh").alias("avg_wind_kmh")))
     hol = bounded_broadcast(holidays.select(
         F.col("holiday_date").alias("trip_date"), F.lit(True).alias("_hol")))
     out = rides.join(day, "trip_date", "left").join(hol, "trip_date", "left")
@@ -114,10 +115,11 @@ def daypart_demand(counts: DataFrame, weather: DataFrame) -> DataFrame:
     rides = c.groupBy("trip_date", "member_casual", "is_weekend", "daypart").agg(
         F.sum("rides").cast("long").alias("rides"))
     hw = _active_hour_weather(counts, weather).withColumn("daypart", daypart("hour_of_day"))
-    part = hw.groupBy("trip_date", "daypart").agg(
+    # Four rows per date of the span: counted, then broadcast.
+    part = bounded_broadcast(hw.groupBy("trip_date", "daypart").agg(
         exact_mean("temp_c").alias("avg_temp_c"),
         exact_sum("precip_mm").alias("total_precip_mm"),
-        exact_mean("feels_like_c").alias("avg_feels_like_c"))
+        exact_mean("feels_like_c").alias("avg_feels_like_c")))
     out = rides.join(part, ["trip_date", "daypart"], "left")
     return out.select(
         "trip_date", "member_casual", "is_weekend", "daypart", "rides", "avg_temp_c",
