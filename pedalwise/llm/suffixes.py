@@ -14,7 +14,7 @@ is removed. The corpus is never sorted as a whole:
    They are laid end to end, and breadth-first backward extension on the
    Burrows-Wheeler transform splits suffix intervals by common-prefix value,
    one byte more per round, until the surviving intervals share ``length``
-   bytes. Members of an interval after its first are repeats.
+   bytes (``length`` is at least 33, the anchor and one more). Members of an interval after its first are repeats.
 
 Anchors with very many different segments (a short line within countless
 texts) are cut into single windows first, which step 2 then settles.
@@ -126,44 +126,52 @@ def repeated_windows(data: bytes, starts: np.ndarray, length: int) -> tuple[np.n
     over the end of their segment.
     """
     symbols = np.frombuffer(data, dtype=np.uint8)
-    order = suffix_order(symbols, length)
-    rank = np.empty(len(order), dtype=np.int64)
-    rank[order] = np.arange(len(order))
+    order, classes, value = suffix_order(symbols, length)
+    rank = np.empty(len(order), dtype=np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
     transform = symbols[order - 1]
     # Where each suffix goes when the byte before it is added; a segment's
     # first byte has none before it.
     longer = rank[order - 1]
     longer[rank[starts]] = -1
-    # Prefix value 1: one interval of suffixes per byte.
-    members, interval = np.arange(len(order)), symbols[order].astype(np.int64)
-    for _ in range(length - 1):
+    # The sort already knows the intervals of suffixes that share ``value``
+    # bytes; those bytes must lie within the suffix's own segment.
+    ends = np.r_[starts[1:], len(order)]
+    fits = order + value <= np.repeat(ends, ends - starts)[order]
+    members, interval = _repeated(np.flatnonzero(fits).astype(np.int32), _changes(classes[order[fits]]))
+    for _ in range(length - value):
         place = longer[members]
         inside = place >= 0
         place, interval, byte = place[inside], interval[inside], transform[members[inside]]
         sort = np.argsort(byte, kind="stable")
-        members, interval, byte = place[sort], interval[sort], byte[sort]
-        edge = np.flatnonzero(_changes(interval) | _changes(byte))
-        sizes = np.diff(np.r_[edge, len(members)])
-        again = np.repeat(sizes > 1, sizes)
-        members, interval = members[again], np.repeat(np.arange(len(edge)), sizes)[again]
+        interval, byte = interval[sort], byte[sort]
+        members, interval = _repeated(place[sort], _changes(interval) | _changes(byte))
     return order[members], interval
 
 
+def _repeated(members: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Members of intervals of two or more, with interval numbers; ``opens``
+    marks the first member of each interval."""
+    alone = opens & np.r_[opens[1:], np.ones(min(1, len(opens)), dtype=bool)]
+    return members[~alone], np.cumsum(opens, dtype=np.int32)[~alone]
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it; true for the first."""
     return np.r_[np.ones(min(1, len(values)), dtype=bool), values[1:] != values[:-1]]
 
 
-def suffix_order(symbols: np.ndarray, length: int) -> np.ndarray:
+def suffix_order(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Suffixes sorted by at least their first ``length`` bytes, by doubling
-    the sorted prefix from 7 bytes on."""
+    the sorted prefix from 7 bytes on; and the classes of suffixes that share
+    the longest prefix below ``length`` met on the way, with its size."""
     n, span = len(symbols), 7
     padded = np.r_[symbols, np.zeros(span, dtype=np.uint8)].astype(np.int64)
     key = reduce(lambda k, i: k << 8 | padded[i:n + i], range(1, span), padded[:n])
     while True:
         order = np.argsort(key)
         if span >= length:
-            return order
+            return order, classes[:n], span // 2
         classes = np.zeros(n + span, dtype=np.int64)
         classes[order] = np.cumsum(_changes(key[order]))
         key = classes[:n] * (n + 1) + classes[span:]
