@@ -37,7 +37,7 @@ from pedalwise.llm.storage import materialize, read_documents
 LENGTH = 100
 ANCHOR_BYTES = 32
 # Different segments of one anchor that share a suffix array.
-VARIANT_LIMIT = 500
+VARIANT_LIMIT = 5_000
 # Bytes laid end to end in one suffix array.
 BLOCK_BYTES = 1 << 17
 # Bytes of a text whose anchors are computed at once.
