@@ -10,7 +10,7 @@ EARTH_RADIUS_KM = 6371.0088
 
 # Decimal type for exact sums of readings, so that the order of addition
 # across partitions can never move a total across a bucket cut.
-EXACT_SUM_TYPE = "decimal(18,6)"
+EXACT_SUM_TYPE = "decimal(28,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,13 +35,13 @@ def round_ratio_1dp(num: Column | str, den: Column | str) -> Column:
 
 def exact_sum(c: Column | str) -> Column:
     """Sum of non-NULL doubles in decimal, returned as double."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    return F.sum(_col(c).try_cast(EXACT_SUM_TYPE)).cast("double")
 
 
 def exact_mean(c: Column | str) -> Column:
     """Mean of non-NULL doubles from an exact decimal sum; NULL if none."""
     x = _col(c)
-    return (F.sum(x.cast(EXACT_SUM_TYPE)) / F.count(x)).cast("double")
+    return (F.sum(x.try_cast(EXACT_SUM_TYPE)) / F.count(x)).cast("double")
 
 
 def haversine_km(lat1: Column | str, lng1: Column | str,

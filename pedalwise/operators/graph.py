@@ -38,7 +38,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1
     Several steps run between checkpoints; after two plain blocks the
     iterate jumps ahead by the estimated geometric tail of its changes.
     Iteration stops when the largest relative change over a block is below
-    ``tol``. Returns ``node``, ``pagerank`` summing to 1.
+    ``tol``; a run that does not get there within ``max_checks`` blocks
+    raises instead of returning ranks that are not final. Returns ``node``, ``pagerank`` summing to 1.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_w = e.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_w"))
@@ -93,17 +94,19 @@ def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1
                 jumped, last_change = True, None
                 continue
         jumped, last_change = False, stats["abs"]
+    else:
+        raise RuntimeError(f"ranks still change after {max_checks} blocks of steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Components of an undirected graph by minimum-label propagation.
 
     ``nodes``: ``node``; ``edges``: ``a``, ``b``. Each node starts with its
     own id as label and repeatedly takes the smallest label among itself and
-    its neighbours; labels stop changing after at most the graph's diameter
-    steps. Returns ``node``, ``component_id`` (smallest id of the
+    its neighbours; the loop ends when no label changes, after at most
+    the graph's diameter steps. Returns ``node``, ``component_id`` (smallest id of the
     component), ``component_size``.
     """
     und = (edges.filter(F.col("a") != F.col("b"))
@@ -112,7 +115,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
                                                            F.col("u").alias("v"))))
     labels = _step_done(nodes.select("node", F.col("node").alias("label")).distinct())
     n = labels.count()
-    for _ in range(max_iter):
+    moved = n
+    while moved:
         lab = F.broadcast(labels) if n <= MAX_BROADCAST_ROWS else labels
         from_nbrs = (und.join(lab.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
                      .groupBy(F.col("u").alias("node")).agg(F.min("nl").alias("nbr_label")))
@@ -122,8 +126,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         new = _step_done(new)
         moved = new.filter("changed").count()
         labels = new.select("node", "label")
-        if moved == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "node", F.col("label").alias("component_id"), "component_size")

@@ -11,7 +11,6 @@ Results equal those computed from the row-level enriched trips because
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from pedalwise.functions import (
 )
 from pedalwise.operators.joins import attach_holidays, attach_weather, bounded_broadcast
 from pedalwise.plans.staging import stage_holidays, stage_trips, stage_weather
-from pedalwise.sources.tables import read_growing_table, read_table
+from pedalwise.sources.tables import publish_run, read_growing_table, read_table
 
 ENRICHED_COLUMNS = (
     "ride_id", "rideable_type", "member_casual", "started_at", "ended_at", "trip_duration_min",
@@ -66,10 +65,13 @@ def _with_hour_parts(counts: DataFrame) -> DataFrame:
 def hourly_pattern(counts: DataFrame) -> DataFrame:
     """Rides by hour of day, rider type and weekend, sorted."""
     c = _with_hour_parts(counts)
-    out = c.groupBy("hour_of_day", "member_casual", "is_weekend").agg(
-        F.sum("rides").cast("long").alias("rides"))
-    return out.orderBy(F.asc_nulls_last("hour_of_day"), F.asc_nulls_last("member_casual"),
-                       F.asc_nulls_last("is_weekend"))
+    return in_hour_order(c.groupBy("hour_of_day", "member_casual", "is_weekend").agg(
+        F.sum("rides").cast("long").alias("rides")))
+
+
+def in_hour_order(pattern: DataFrame) -> DataFrame:
+    """The hourly mart sorted; stored files keep no order of their own."""
+    return pattern.orderBy(*map(F.asc_nulls_last, ("hour_of_day", "member_casual", "is_weekend")))
 
 
 def _active_hour_weather(counts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -160,41 +162,37 @@ def rider_summary(trips: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- jobs
 
 def staged_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Staged trips, weather and holidays from the stored raw tables.
-
-    Staged trips are persisted (memory, spilling to disk) so that a report
-    using them in several branches deduplicates the raw trips only once.
-    """
-    trips = stage_trips(read_growing_table(spark, source_dir, "raw_trips"))
-    return (trips.persist(StorageLevel.MEMORY_AND_DISK),
+    """Staged trips, weather and holidays from the stored raw tables. Nothing
+    is cached: a report reads only the trip columns it needs."""
+    return (stage_trips(read_growing_table(spark, source_dir, "raw_trips")),
             stage_weather(read_table(spark, source_dir, "raw_weather")),
             stage_holidays(read_table(spark, source_dir, "raw_holidays")))
 
 
 def enrich_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched trips from the stored raw tables."""
-    return enrich_trips(*staged_inputs(spark, source_dir))
+    """Build and publish enriched trips from the stored raw tables."""
+    return publish_run(enrich_trips(*staged_inputs(spark, source_dir)), "enrich_trips")
 
 
 def hourly_pattern_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The hourly mart from the stored raw tables."""
+    """Build and publish the hourly mart from the stored raw tables."""
     trips, _, _ = staged_inputs(spark, source_dir)
-    return hourly_pattern(hourly_trip_counts(trips))
+    return in_hour_order(publish_run(hourly_pattern(hourly_trip_counts(trips)), "hourly_pattern"))
 
 
 def daily_demand_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily mart from the stored raw tables."""
+    """Build and publish the daily mart from the stored raw tables."""
     trips, weather, holidays = staged_inputs(spark, source_dir)
-    return daily_demand(hourly_trip_counts(trips), weather, holidays)
+    return publish_run(daily_demand(hourly_trip_counts(trips), weather, holidays), "daily_demand")
 
 
 def daypart_demand_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daypart mart from the stored raw tables."""
+    """Build and publish the daypart mart from the stored raw tables."""
     trips, weather, _ = staged_inputs(spark, source_dir)
-    return daypart_demand(hourly_trip_counts(trips), weather)
+    return publish_run(daypart_demand(hourly_trip_counts(trips), weather), "daypart_demand")
 
 
 def rider_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rider summary mart from the stored raw tables."""
+    """Build and publish the rider summary mart from the stored raw tables."""
     trips, _, _ = staged_inputs(spark, source_dir)
-    return rider_summary(trips)
+    return publish_run(rider_summary(trips), "rider_summary")

@@ -31,8 +31,14 @@ from pedalwise.plans.marts import (
 from pedalwise.plans.staging import stage_holidays, stage_trips, stage_weather
 from pedalwise.sources import context
 from pedalwise.sources.landing import parse_trip_lines
-from pedalwise.sources.loads import publish, replace_table, write_table
-from pedalwise.sources.tables import new_work_dir, path_exists, read_growing_table, read_table
+from pedalwise.sources.loads import replace_table, write_table
+from pedalwise.sources.tables import (
+    new_work_dir,
+    path_exists,
+    publish,
+    read_growing_table,
+    read_table,
+)
 
 # The 18 declared data tests, in report order.
 DECLARED_CHECKS = (

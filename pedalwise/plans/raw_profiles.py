@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.functions import RIDER_TYPES, clean_label, month_start, parse_local_time
+from pedalwise.operators.joins import bounded_broadcast
 from pedalwise.sources.schemas import TRIP_COLUMNS
 from pedalwise.sources.tables import read_growing_table
 
@@ -33,17 +34,19 @@ def rider_type_spellings(raw: DataFrame) -> DataFrame:
 def duplicate_ride_report(raw: DataFrame) -> DataFrame:
     """Ride ids with two or more raw rows: copies, versions, files, starts.
 
-    Distinct counts are planned by Spark as a two-level aggregation keyed
-    first by (ride id, value), so a ride id with very many copies is still
-    spread over many tasks.
+    Repeated ids are found first from the id column alone; versions are then
+    counted for their rows only. Distinct counts are planned by Spark as a
+    two-level aggregation keyed first by (ride id, value), so a ride id with
+    very many copies is still spread over many tasks.
     """
     start = parse_local_time("started_at")
-    g = raw.filter(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(
+    repeated = bounded_broadcast(raw.filter(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(
+        F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("ride_id"))
+    return raw.join(repeated, "ride_id", "left_semi").groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*TRIP_COLUMNS)).alias("distinct_versions"),
         F.count_distinct("source_file").alias("files"),
         F.min(start).alias("first_start"), F.max(start).alias("last_start"))
-    return g.filter(F.col("copies") >= 2)
 
 
 def file_load_summary(raw: DataFrame) -> DataFrame:

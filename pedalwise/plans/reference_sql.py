@@ -3,8 +3,8 @@
 Each ``sql/<name>.sql`` file states one result in plain SQL over the raw
 tables (or over earlier results named like the datasets). ``reference_sql``
 prefixes the statements a result depends on as common table expressions,
-giving one self-contained query over ``raw_trips``, ``raw_weather`` and
-``raw_holidays``.
+giving one query over ``raw_trips``, ``raw_weather``, ``raw_holidays`` and the
+datasets that ``stored_inputs`` names.
 """
 
 from __future__ import annotations
@@ -21,11 +21,8 @@ DEPENDS_ON = {
     "typed_weather": (),
     "stage_weather": ("typed_weather",),
     "stage_holidays": (),
-    "enrich_trips": ("stage_trips", "stage_weather", "stage_holidays"),
-    "hourly_pattern": ("enrich_trips",),
-    "daily_demand": ("enrich_trips",),
-    "daypart_demand": ("enrich_trips",),
-    "rider_summary": ("enrich_trips",),
+    "hourly_pattern": ("stage_trips",),
+    "rider_summary": ("stage_trips",),
     "monthly_rides": ("stage_trips",),
     "od_pair_counts": ("stage_trips",),
     "duration_histogram": ("stage_trips",),
@@ -80,6 +77,9 @@ DEPENDS_ON = {
                        "daily_demand", "daypart_demand", "rider_summary"),
 }
 
+# Datasets that some statements read as stored tables.
+STORED = ("enrich_trips", "daily_demand", "daypart_demand")
+
 # Results stated by another result's statement.
 SAME_AS = {"transform_and_test": "quality_report"}
 
@@ -94,12 +94,17 @@ def _text(name: str) -> str:
 
 def _closure(name: str, seen: list[str]) -> list[str]:
     for dep in DEPENDS_ON[name]:
-        if dep not in seen:
+        if dep not in seen and dep not in STORED:
             _closure(dep, seen)
             seen.append(dep)
     return seen
 
 
+def stored_inputs(name: str) -> tuple[str, ...]:
+    """Stored datasets that must be present for ``reference_sql(name)``."""
+    return tuple(d for d in DEPENDS_ON[SAME_AS.get(name, name)] if d in STORED)
+
+
 def reference_sql(name: str) -> str:
     """A self-contained DuckDB query for result ``name``."""
     name = SAME_AS.get(name, name)

@@ -5,7 +5,7 @@ WITH s AS (
            sum(CAST(round(trip_duration_min * 60) AS BIGINT)) AS secs,
            CAST(round(2 * quantile_cont(CAST(round(trip_duration_min * 60) AS BIGINT), 0.5)) AS BIGINT) AS twice_median,
            count(*) FILTER (WHERE is_weekend) AS weekend
-    FROM enrich_trips GROUP BY member_casual
+    FROM stage_trips GROUP BY member_casual
 )
 SELECT member_casual, CAST(n AS BIGINT) AS total_rides,
        ((20 * secs + 60 * n) // (120 * n)) / 10.0 AS avg_duration_min,

@@ -29,6 +29,7 @@ from pedalwise.functions import (
 from pedalwise.operators.dedupe import ascending_nulls_last, keep_first
 from pedalwise.sources.schemas import TRIP_COLUMNS, WEATHER_READINGS
 from pedalwise.sources.tables import (
+    publish_run,
     ROW_ID_COLUMNS,
     read_growing_table,
     read_table,
@@ -206,16 +207,21 @@ def rejected_trips(raw: DataFrame, row_id: Sequence[str] = ROW_ID_COLUMNS) -> Da
                     "source_file", F.col("loaded_at").cast("timestamp_ntz"), "reason")
 
 
-def cleaning_funnel(raw: DataFrame, row_id: Sequence[str] = ROW_ID_COLUMNS) -> DataFrame:
-    """Rows per outcome: 'kept' and every rejection reason (0 when none)."""
-    spark = raw.sparkSession
-    counts = (classify_raw_trips(raw, row_id)
-              .groupBy(F.coalesce(F.col("reason"), F.lit("kept")).alias("reason")).count())
-    outcomes = spark.createDataFrame(
+def cleaning_funnel(raw: DataFrame) -> DataFrame:
+    """Rows per outcome: 'kept' and every rejection reason (0 when none).
+
+    Every raw row first counts as a duplicate; the copy kept of each ride
+    then moves from there to its own outcome. No raw row is joined back.
+    """
+    outcomes = raw.sparkSession.createDataFrame(
         [(r, i) for i, r in enumerate(("kept",) + REJECTION_REASONS)], "reason string, _pos int")
+    own = type_trips(dedupe_raw_trips(raw)).select(F.coalesce(rejection_reason(), F.lit("kept")).alias("own"))
+    moved = own.select(F.explode(F.array(F.struct(F.col("own").alias("reason"), F.lit(1).alias("n")),
+                                         F.struct(F.lit("duplicate"), F.lit(-1)))).alias("m")).select("m.*")
+    counts = (raw.select(F.lit("duplicate").alias("reason"), F.lit(1).alias("n")).union(moved)
+              .groupBy("reason").agg(F.sum("n").alias("rows")))
     return (F.broadcast(outcomes).join(counts, "reason", "left")
-            .select("reason", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"),
-                    "_pos")
+            .select("reason", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "_pos")
             .orderBy("_pos").drop("_pos"))
 
 
@@ -254,8 +260,8 @@ def stage_holidays(raw: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- jobs
 
 def stage_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged trips from the stored raw trip table."""
-    return stage_trips(read_growing_table(spark, source_dir, "raw_trips"))
+    """Build and publish staged trips from the stored raw trip table."""
+    return publish_run(stage_trips(read_growing_table(spark, source_dir, "raw_trips")), "stage_trips")
 
 
 def dedupe_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,13 +270,13 @@ def dedupe_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_weather_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged weather from the stored raw weather table."""
-    return stage_weather(read_table(spark, source_dir, "raw_weather"))
+    """Build and publish staged weather from the stored raw weather table."""
+    return publish_run(stage_weather(read_table(spark, source_dir, "raw_weather")), "stage_weather")
 
 
 def stage_holidays_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged holidays from the stored raw holiday table."""
-    return stage_holidays(read_table(spark, source_dir, "raw_holidays"))
+    """Build and publish staged holidays from the stored raw holiday table."""
+    return publish_run(stage_holidays(read_table(spark, source_dir, "raw_holidays")), "stage_holidays")
 
 
 # The one-month build period.
@@ -281,17 +287,17 @@ PERIOD_END = "2025-04-01 00:00:00"
 def trips_within_period_job(spark: SparkSession, source_dir: str,
                             start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Staged trips of one month only."""
-    t = within_period(stage_trips_job(spark, source_dir), start, end)
+    t = within_period(stage_trips(read_growing_table(spark, source_dir, "raw_trips")), start, end)
     return t.select("ride_id", "rideable_type", "member_casual", "started_at", "ended_at",
                     "trip_duration_min", "start_station_id", "end_station_id", "trip_date",
                     "trip_hour", "is_weekend")
 
 
 def rejected_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined raw trip rows with their rejection reason."""
-    return rejected_trips(read_table_with_row_ids(spark, source_dir, "raw_trips"))
+    """Build and publish the quarantine table: raw trip rows with their rejection reason."""
+    return publish_run(rejected_trips(read_table_with_row_ids(spark, source_dir, "raw_trips")), "rejected_trips")
 
 
 def cleaning_funnel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows removed by each cleaning rule and rows kept."""
-    return cleaning_funnel(read_table_with_row_ids(spark, source_dir, "raw_trips"))
+    return cleaning_funnel(read_growing_table(spark, source_dir, "raw_trips"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,11 @@ _HOLIDAY_BODY = T.ArrayType(T.StructType([
     T.StructField("date", T.StringType()), T.StructField("name", T.StringType())]))
 
 
+# A JSON number after an opening bracket, comma or colon; quoting it before
+# parsing keeps its text exactly as written.
+_NUMBER = r"([\[,:]\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,\]}])"
+
+
 class FetchError(RuntimeError):
     """A context load that must not replace the stored table."""
 
@@ -142,7 +147,8 @@ def fetch_payloads(requests: DataFrame, url_of: Callable[[pd.Series], str],
 
 def good_weather_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads with status 200 whose body is an object with 'hourly'."""
-    parsed = payloads.withColumn("_json", F.from_json("body", _WEATHER_BODY))
+    as_text = F.regexp_replace("body", _NUMBER, '$1"$2"')
+    parsed = payloads.withColumn("_json", F.from_json(as_text, _WEATHER_BODY))
     return parsed.filter((F.col("status_code") == 200) & F.col("_json.hourly").isNotNull())
 
 
@@ -169,11 +175,15 @@ def zipped_type() -> T.ArrayType:
 
 def latest_good_weather(payloads: DataFrame) -> DataFrame:
     """Raw weather table after replaying all payloads in request order:
-    the rows of the good payload with the latest ``requested_at``."""
+    the rows of the latest good payload."""
     good = good_weather_payloads(payloads)
-    latest = good.agg(F.max("requested_at").alias("_latest"))
-    chosen = good.join(F.broadcast(latest), good["requested_at"] == latest["_latest"], "left_semi")
-    return weather_rows(chosen)
+    latest = good.agg(F.max_by(F.struct("requested_at", "_json"), _request_order(good)).alias("p"))
+    return weather_rows(latest.where("p is not null").select("p.*"))
+
+
+def _request_order(payloads: DataFrame) -> Column:
+    """Time of the request, ties by payload id where there is one."""
+    return F.struct(*[c for c in ("requested_at", "payload_id") if c in payloads.columns])
 
 
 # ------------------------------------------------------------ holidays
@@ -181,7 +191,9 @@ def latest_good_weather(payloads: DataFrame) -> DataFrame:
 def good_holiday_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads with status 200 whose body is a JSON array."""
     parsed = payloads.withColumn("_json", F.from_json("body", _HOLIDAY_BODY))
-    return parsed.filter((F.col("status_code") == 200) & F.col("_json").isNotNull())
+    # An object parses as a list of one; only a body that opens a list is one.
+    return parsed.filter((F.col("status_code") == 200) & F.col("body").rlike(r"^\s*\[")
+                         & F.col("_json").isNotNull())
 
 
 def holidays_for_span(payloads: DataFrame, span: DataFrame,
@@ -199,8 +211,8 @@ def holidays_for_span(payloads: DataFrame, span: DataFrame,
         F.explode(F.sequence(F.year("start_date"), F.year("end_date"))).alias("year"), lo, hi)
     years = years.withColumn("year", F.col("year").cast("int"))
     good = good_holiday_payloads(payloads).filter(F.col("country") == country)
-    latest = good.groupBy("year").agg(F.max("requested_at").alias("requested_at"))
-    chosen = good.join(latest, ["year", "requested_at"], "left_semi")
+    chosen = (good.groupBy("year").agg(F.max_by(F.struct("requested_at", "_json"), _request_order(good)).alias("p"))
+              .select("year", "p.*"))
     per_year = years.join(chosen.select("year", "_json", "requested_at"), "year", "left")
     err = F.raise_error(F.concat(F.lit("no good holiday payload for year "),
                                  F.col("year").cast("string")))

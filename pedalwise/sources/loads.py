@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pedalwise.plans.staging import stage_holidays
 from pedalwise.sources import context
 from pedalwise.sources.landing import split_trip_lines
-from pedalwise.sources.tables import new_work_dir, read_growing_table, read_table
+from pedalwise.sources.tables import new_work_dir, publish_run, read_growing_table, read_table
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -27,13 +27,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return write_table(df, path, "overwrite")
 
 
-def publish(df: DataFrame, name: str, base_dir: str) -> DataFrame:
-    """Store a dataset under ``base_dir/name`` and expose it as a view."""
-    stored = write_table(df, f"{base_dir.rstrip('/')}/{name}")
-    stored.createOrReplaceTempView(name)
-    return stored
-
-
 def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per raw table, repeats and NULL rows included."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -105,14 +98,22 @@ def holiday_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_weather_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw weather table after replaying the stored weather responses."""
-    return context.latest_good_weather(read_table(spark, source_dir, "weather_payloads"))
+    """Replace the raw weather table by the latest good stored response. The
+    table stays as it was when no response is good."""
+    payloads = read_table(spark, source_dir, "weather_payloads")
+    if context.good_weather_payloads(payloads).isEmpty():
+        raise context.FetchError("no good weather response: raw weather is left unchanged")
+    return publish_run(context.latest_good_weather(payloads), "raw_weather")
 
 
 def ingest_holiday_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw holiday rows for the span from the stored holiday responses."""
+    """Replace the raw holiday table by the span's holidays in the stored
+    responses. A year without a good one fails while the rows are computed,
+    before the table's name moves to them."""
     span = trip_span_job(spark, source_dir)
-    return context.holidays_for_span(read_table(spark, source_dir, "holiday_payloads"), span)
+    holidays = context.holidays_for_span(read_table(spark, source_dir, "holiday_payloads"), span)
+    stored = write_table(holidays, f"{new_work_dir(spark, 'incoming')}/raw_holidays")
+    return publish_run(stored, "raw_holidays")
 
 
 def raw_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,13 +73,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     path = f"{shared_dir(spark)}/pedalwise/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
+def publish(df: DataFrame, name: str, base_dir: str) -> DataFrame:
+    """Store a dataset as the catalog table ``name``, with its files below
+    ``base_dir/name``, and return the stored table. Other sessions of the
+    catalog read it with ``spark.table(name)``."""
+    spark = df.sparkSession
+    path = f"{base_dir.rstrip('/')}/{name}"
+    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
+    return spark.read.parquet(path)
+
+
+def publish_run(df: DataFrame, name: str) -> DataFrame:
+    """``publish`` into a fresh folder: readers of an earlier run's table keep
+    their files while the name moves on to the new ones."""
+    return publish(df, name, new_work_dir(df.sparkSession, "datasets"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported store."""
     jvm = spark.sparkContext._jvm

@@ -10,11 +10,13 @@ import duckdb
 RAW_TABLES = ("raw_trips", "raw_weather", "raw_holidays")
 
 
-def duckdb_rows(source_dir: str, sql: str, tables=RAW_TABLES) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(source_dir: str, sql: str, tables=RAW_TABLES, stored=None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    for t, folder in (stored or {}).items():
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -43,8 +45,8 @@ def normalise(rows) -> list[tuple]:
     return sorted(out, key=_key)
 
 
-def assert_same_rows(spark_df, source_dir: str, sql: str, tol: float = 1e-9) -> None:
-    cols, expected = duckdb_rows(source_dir, sql)
+def assert_same_rows(spark_df, source_dir: str, sql: str, tol: float = 1e-9, stored=None) -> None:
+    cols, expected = duckdb_rows(source_dir, sql, stored=stored)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = normalise(tuple(r) for r in spark_df.collect())
     exp = normalise(expected)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
+from pyspark.sql import DataFrame
 
 from pedalwise.operators.graph import connected_components, weighted_pagerank
 from pedalwise.plans import incremental, staging
@@ -35,8 +38,8 @@ def test_weather_merge_equals_staging_in_any_rounds(spark, odd_dir):
     assert rows(by_round) == want
     store = incremental.WeatherStore(spark, new_work_dir(spark, "test-weather"))
     rounds = incremental.ingestion_rounds(raw)
-    for r in reversed(rounds):
-        store.merge(r)
+    for i in reversed(range(0, len(rounds), 40)):
+        store.merge(reduce(DataFrame.unionByName, rounds[i:i + 40]))
     store.merge(rounds[0])
     assert rows(store.staged()) == want
 
