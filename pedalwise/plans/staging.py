@@ -217,7 +217,7 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
         [(r, i) for i, r in enumerate(("kept",) + REJECTION_REASONS)], "reason string, _pos int")
     own = type_trips(dedupe_raw_trips(raw)).select(F.coalesce(rejection_reason(), F.lit("kept")).alias("own"))
     moved = own.select(F.explode(F.array(F.struct(F.col("own").alias("reason"), F.lit(1).alias("n")),
-                                         F.struct(F.lit("duplicate"), F.lit(-1)))).alias("m")).select("m.*")
+                                         F.struct(F.lit("duplicate").alias("reason"), F.lit(-1).alias("n")))).alias("m")).select("m.*")
     counts = (raw.select(F.lit("duplicate").alias("reason"), F.lit(1).alias("n")).union(moved)
               .groupBy("reason").agg(F.sum("n").alias("rows")))
     return (F.broadcast(outcomes).join(counts, "reason", "left")

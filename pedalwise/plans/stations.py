@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pedalwise.functions import hour_start, month_start, pct
 from pedalwise.operators.quantiles import exact_percentiles
 from pedalwise.plans.marts import duration_seconds, staged_inputs
+from pedalwise.sources.tables import new_work_dir
 
 TOP_STATIONS_PER_MONTH = 10
 TOP_ROUTES = 20
@@ -231,8 +232,13 @@ def round_trips_by_station_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def station_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The derived station dimension."""
-    return station_catalog(_trips(spark, source_dir))
+    """The derived station dimension. Six branches read the staged trips, so
+    the columns they need are stored once."""
+    path = f"{new_work_dir(spark, 'station-trips')}/trips"
+    _trips(spark, source_dir).select(
+        "start_station_id", "start_station_name", "end_station_id", "end_station_name",
+        "start_lat", "start_lng").write.parquet(path)
+    return station_catalog(spark.read.parquet(path))
 
 
 def station_name_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
