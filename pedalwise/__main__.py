@@ -1,10 +1,12 @@
 """Command line: run the refresh, or one report, against stored raw tables.
 
+    python -m pedalwise load --files DIR --warehouse DIR --weather-service URL --holiday-service URL
     python -m pedalwise refresh --source DIR --warehouse DIR
     python -m pedalwise transform --source DIR --warehouse DIR
     python -m pedalwise report NAME --source DIR --output DIR
     python -m pedalwise list
 
+``load`` starts from a folder of trip CSV files and fetches the rest.
 ``--source`` holds the raw tables as ``<table>.parquet``. ``--output`` and
 ``--warehouse`` receive Parquet folders. ``spark.checkpoint.dir`` must name a
 folder shared by all executors (pass it with ``--conf`` to spark-submit).
@@ -52,6 +54,9 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--source", required=True)
         p.add_argument("--warehouse", required=True)
+    p = sub.add_parser("load")
+    for option in ("--files", "--warehouse", "--weather-service", "--holiday-service"):
+        p.add_argument(option, required=True)
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--source", required=True)
@@ -63,7 +68,10 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(report_jobs())))
         return 0
     spark = build_session()
-    if args.command == "refresh":
+    if args.command == "load":
+        report = pipeline.files_to_marts(spark, args.files, args.warehouse, args.weather_service,
+                                         args.holiday_service)
+    elif args.command == "refresh":
         tables = [read_table(spark, args.source, t) for t in
                   ("landing_lines", "raw_trips", "weather_payloads", "holiday_payloads")]
         report = pipeline.nightly_refresh(*tables, args.warehouse)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_TEXT = "1970-01-01 00:00:00"
 _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_HOUR = 3600
 
@@ -21,8 +20,11 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock time."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time. Built from its
+    parts: ``timestampdiff`` moves times that the session's zone skips."""
+    t = _col(ts)
+    minutes = (F.unix_date(t.cast("date")).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * (60 * _MICROS_PER_SECOND) + (F.date_part(F.lit("SECOND"), t) * _MICROS_PER_SECOND).cast("long")
 
 
 def epoch_seconds(ts: Column | str) -> Column:

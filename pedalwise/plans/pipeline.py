@@ -13,6 +13,7 @@ so the raw trips are deduplicated exactly once per run.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from pedalwise.plans.marts import (
 )
 from pedalwise.plans.staging import stage_holidays, stage_trips, stage_weather
 from pedalwise.sources import context
-from pedalwise.sources.landing import parse_trip_lines
+from pedalwise.sources.landing import parse_trip_lines, read_trip_csv_files
 from pedalwise.sources.loads import replace_table, write_table
 from pedalwise.sources.tables import (
     new_work_dir,
@@ -168,6 +169,28 @@ def nightly_refresh(landing_lines: DataFrame, raw_trips: DataFrame,
     return transform_and_test(all_trips, raw_weather, raw_holidays, base)
 
 
+def files_to_marts(spark: SparkSession, csv_folder: str, warehouse: str, weather_service: str,
+                   holiday_service: str, transport: context.Transport = context.urllib_transport) -> DataFrame:
+    """Whole run on an empty store; returns the data-test report.
+
+    Loads a folder of trip CSV files, asks both services about the span of
+    the trips, and builds, stores and tests all datasets. Answers are stored
+    before they are parsed, and a request that stays without a good one fails
+    the run before either context table is replaced.
+    """
+    base = warehouse.rstrip("/")
+    trips = publish(read_trip_csv_files(spark, csv_folder), "raw_trips", base)
+    span = write_table(context.trip_span(trips), f"{base}/_incoming/span")
+    weather = write_table(context.fetch_payloads(
+        context.weather_requests(span), partial(context.weather_url, weather_service), transport,
+        context.is_weather_answer), f"{base}/_incoming/weather_payloads")
+    holidays = write_table(context.fetch_payloads(
+        context.holiday_requests(span), partial(context.holiday_url, holiday_service), transport,
+        context.is_holiday_answer), f"{base}/_incoming/holiday_payloads")
+    return transform_and_test(trips, publish(context.latest_good_weather(weather), "raw_weather", base),
+                              publish(context.holidays_for_span(holidays, span), "raw_holidays", base), base)
+
+
 # ----------------------------------------------------------------- jobs
 
 def transform_and_test_job(spark: SparkSession, source_dir: str) -> DataFrame:

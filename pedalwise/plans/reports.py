@@ -21,6 +21,7 @@ from pedalwise.functions import (
     trip_temp_bucket,
     week_start,
 )
+from pedalwise.functions.timeparts import epoch_micros
 from pedalwise.operators.joins import bounded_broadcast
 from pedalwise.operators.quantiles import exact_percentiles
 from pedalwise.plans.marts import (
@@ -39,6 +40,7 @@ HISTOGRAM_LAST_BIN_MIN = 120
 DURATION_QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 # Speed above which a straight-line trip is implausible for a bicycle, km/h.
 MAX_PLAUSIBLE_KMH = 40.0
+HOUR_US = 3_600_000_000
 
 
 def _count(name: str = "rides") -> F.Column:
@@ -213,6 +215,42 @@ def hourly_duration_profile(trips: DataFrame) -> DataFrame:
                     (F.col("_median_secs") / 60.0).alias("median_duration_min"))
 
 
+def route_travel_time(trips: DataFrame) -> DataFrame:
+    """Exact interpolated median and 90th percentile minutes of every ordered
+    pair of stations, with the number of trips behind them."""
+    pair = ["start_station_id", "end_station_id"]
+    g = _per_second(trips.dropna(subset=pair), *pair).groupBy(*pair).agg(
+        F.sum("n").cast("long").alias("trips"), F.percentile("secs", [0.5, 0.9], F.col("n")).alias("_q"))
+    return g.select(*pair, "trips", (F.col("_q")[0] / 60.0).alias("median_min"),
+                    (F.col("_q")[1] / 60.0).alias("p90_min"))
+
+
+def fleet_in_use_hourly(trips: DataFrame) -> DataFrame:
+    """Most and mean trips in progress per clock hour and bike type.
+
+    A trip counts in every hour it touches, its end excluded. Within an hour
+    arrivals and departures are summed per moment first, so the running count
+    of a busy hour is ordered over its distinct moments, not over its trips.
+    """
+    t = trips.select("rideable_type", epoch_micros("started_at").alias("a"), epoch_micros("ended_at").alias("b"))
+    touched = F.sequence(F.floor(F.col("a") / HOUR_US), F.floor((F.col("b") - 1) / HOUR_US))
+    t = t.where("a < b").select("rideable_type", "a", "b", F.explode(touched).alias("h"))
+    start = F.col("h") * HOUR_US
+    moves = F.inline(F.array(
+        F.struct(F.greatest("a", start).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least("b", start + HOUR_US).alias("at"), F.lit(-1).alias("change"))))
+    moments = t.select("h", "rideable_type", moves).groupBy("h", "rideable_type", "at").agg(
+        F.sum("change").alias("change"))
+    so_far = F.sum("change").over(Window.partitionBy("h", "rideable_type").orderBy("at"))
+    # A trip's time within the hour is its end less its start, so the summed
+    # moments, signed by arrival or departure, give the time in progress.
+    g = moments.withColumn("in_use", so_far).groupBy("h", "rideable_type").agg(
+        F.max("in_use").alias("peak_in_use"), F.sum(-F.col("change") * (F.col("at") - start)).alias("_us"))
+    hour = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("h").cast("int"))
+    return g.select(hour.alias("hour"), "rideable_type", "peak_in_use",
+                    (F.col("_us") / HOUR_US).alias("mean_in_use"))
+
+
 def _with_distance(trips: DataFrame) -> DataFrame:
     coords = ["start_lat", "start_lng", "end_lat", "end_lng"]
     all_known = F.col(coords[0]).isNotNull()
@@ -351,6 +389,16 @@ def hourly_duration_profile_job(spark: SparkSession, source_dir: str) -> DataFra
     return hourly_duration_profile(_trips(spark, source_dir))
 
 
+def route_travel_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travel time per station pair."""
+    return route_travel_time(_trips(spark, source_dir))
+
+
+def fleet_in_use_hourly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes on the road per hour."""
+    return fleet_in_use_hourly(_trips(spark, source_dir))
+
+
 def trip_distance_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Straight-line distance statistics."""
     return trip_distance_stats(_trips(spark, source_dir))

@@ -10,6 +10,7 @@ empty a table. Parsing is JVM-side JSON handling (``from_json``,
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -28,6 +29,8 @@ WEATHER_TIMEOUT_S = 120
 # Country and timeout of the public-holiday requests.
 HOLIDAY_COUNTRY = "US"
 HOLIDAY_TIMEOUT_S = 60
+# How often a failed request is sent again.
+RETRIES = 3
 
 # Hourly arrays of a weather response, in row order.
 WEATHER_ARRAYS = ("time",) + WEATHER_READINGS
@@ -114,13 +117,34 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
         return e.code, e.read().decode("utf-8", errors="replace")
 
 
+def is_weather_answer(status: int, body: str) -> bool:
+    """Status 200 with a JSON object that has an object ``hourly``."""
+    found = _json(body) if status == 200 else None
+    return isinstance(found, dict) and isinstance(found.get("hourly"), dict)
+
+
+def is_holiday_answer(status: int, body: str) -> bool:
+    """Status 200 with a JSON array."""
+    return status == 200 and isinstance(_json(body), list)
+
+
+def _json(body: str):
+    try:
+        return json.loads(body)
+    except ValueError:
+        return None
+
+
 def fetch_payloads(requests: DataFrame, url_of: Callable[[pd.Series], str],
-                   transport: Transport = urllib_transport) -> DataFrame:
+                   transport: Transport = urllib_transport,
+                   is_good: Callable[[int, str], bool] = lambda status, body: status < 400,
+                   retries: int = RETRIES) -> DataFrame:
     """Request rows plus ``requested_at``, ``status_code`` and ``body``.
 
     Requests are sent from executors (one Arrow batch of request rows per
-    task), with each row's own ``timeout_s``. An HTTP error status fails the
-    job, so nothing downstream replaces a stored table with a bad answer.
+    task), with each row's own ``timeout_s``. An answer that is not good, or
+    none, is asked for again up to ``retries`` times; then the job fails, so
+    nothing downstream replaces a stored table with a bad answer.
     Store the result (``write``) before parsing it.
     """
     out_schema = T.StructType(list(requests.schema.fields) + [
@@ -128,16 +152,23 @@ def fetch_payloads(requests: DataFrame, url_of: Callable[[pd.Series], str],
         T.StructField("status_code", T.IntegerType()),
         T.StructField("body", T.StringType())])
 
+    def ask(req: pd.Series) -> tuple[pd.Timestamp, int, str]:
+        url, fault = url_of(req), ""
+        for _ in range(retries + 1):
+            at = pd.Timestamp.now()
+            try:
+                code, body = transport(url, float(req["timeout_s"]))
+            except OSError as e:
+                fault = str(e)
+                continue
+            if is_good(code, body):
+                return at, code, body
+            fault = f"HTTP {code}"
+        raise FetchError(f"no good answer ({fault}) after {retries} retries: {url}")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            stamps, codes, bodies = [], [], []
-            for _, req in pdf.iterrows():
-                stamps.append(pd.Timestamp.now())
-                code, body = transport(url_of(req), float(req["timeout_s"]))
-                if code >= 400:
-                    raise FetchError(f"request failed with HTTP {code}: {url_of(req)}")
-                codes.append(code)
-                bodies.append(body)
+            stamps, codes, bodies = zip(*(ask(req) for _, req in pdf.iterrows()))
             yield pdf.assign(requested_at=stamps, status_code=codes, body=bodies)
 
     return requests.mapInPandas(run, out_schema)

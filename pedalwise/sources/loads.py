@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.plans.staging import stage_holidays
 from pedalwise.sources import context
-from pedalwise.sources.landing import split_trip_lines
-from pedalwise.sources.tables import new_work_dir, publish_run, read_growing_table, read_table
+from pedalwise.sources.landing import split_lines, split_trip_lines
+from pedalwise.sources.schemas import WEATHER_READINGS
+from pedalwise.sources.tables import new_work_dir, publish, publish_run, read_growing_table, read_table
+
+# Folder and columns, by position, of the CSV files behind each context table.
+CONTEXT_FILES = {
+    "raw_weather": ("landing/weather/", ("weather_time", *WEATHER_READINGS)),
+    "raw_holidays": ("landing/holidays/", ("holiday_date", "holiday_name")),
+}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -60,20 +70,47 @@ def export_holidays_csv(holidays: DataFrame, path: str) -> DataFrame:
 
 # ----------------------------------------------------------------- jobs
 
-def load_trip_lines(lines: DataFrame, target_dir: str) -> DataFrame:
-    """Parse landed lines once, write the well-formed rows as the raw trip
-    table and a per-file load report (data lines, loaded rows, skipped
-    malformed lines) beside it; return the raw trip table read back."""
-    parsed = split_trip_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    base = target_dir.rstrip("/")
-    raw = write_table(parsed.filter("well_formed").drop("well_formed"), f"{base}/raw_trips")
-    report = parsed.groupBy("source_file").agg(
+def _load_lines(parsed: DataFrame, store: Callable[[DataFrame], DataFrame], report_path: str) -> DataFrame:
+    """Parse once, store the well-formed rows and, at ``report_path``, a load
+    report per file (data lines, loaded rows, skipped malformed lines);
+    return the stored rows."""
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = store(parsed.filter("well_formed").drop("well_formed"))
+    write_table(parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("well_formed")).alias("loaded_rows"),
-        F.count_if(~F.col("well_formed")).alias("malformed_lines"))
-    write_table(report, f"{base}/load_report")
+        F.count_if(~F.col("well_formed")).alias("malformed_lines")), report_path)
     parsed.unpersist()
-    return raw
+    return rows
+
+
+def load_trip_lines(lines: DataFrame, target_dir: str) -> DataFrame:
+    """Write landed trip lines as the raw trip table with a load report
+    beside it; return the raw trip table read back."""
+    base = target_dir.rstrip("/")
+    return _load_lines(split_trip_lines(lines), lambda rows: write_table(rows, f"{base}/raw_trips"),
+                       f"{base}/load_report")
+
+
+def load_context_lines(lines: DataFrame, target_dir: str) -> DataFrame:
+    """First set-up of the weather and holiday tables from their CSV files.
+
+    ``lines``: ``file_name``, ``landed_at``, ``line_no`` and ``line``. Both raw
+    tables are replaced; files outside the two folders are ignored. Weather
+    rows count as ingested when their file landed. Returns one row per loaded
+    line with its values as ``fields``.
+    """
+    base, loaded = target_dir.rstrip("/"), []
+    for name, (folder, columns) in CONTEXT_FILES.items():
+        own = lines.where(F.col("file_name").startswith(folder))
+        parsed = split_lines(own, columns, ["landed_at"]).withColumnRenamed("landed_at", "_ingested_at")
+        if name == "raw_holidays":
+            parsed = parsed.withColumn("_ingested_at", F.lit(None).cast("timestamp_ntz"))
+        rows = _load_lines(parsed, partial(publish, name=name, base_dir=base), f"{base}/{name}_load_report")
+        loaded.append(rows.select(F.lit(name).alias("raw_table"), "source_file", "line_no",
+                                  F.array(*columns).alias("fields"),
+                                  F.col("_ingested_at").cast("timestamp_ntz").alias("_ingested_at")))
+    return loaded[0].unionByName(loaded[1])
 
 
 def load_trip_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,6 +119,11 @@ def load_trip_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_trip_lines(lines, new_work_dir(spark, "raw-trips"))
 
 
+def load_context_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set up raw weather and raw holidays from their landed CSV files."""
+    return load_context_lines(read_table(spark, source_dir, "context_lines"), new_work_dir(spark, "context"))
+
+
 def trip_span_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last start date over all raw trip rows."""
     return context.trip_span(read_growing_table(spark, source_dir, "raw_trips"))

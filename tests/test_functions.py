@@ -20,6 +20,7 @@ from pedalwise.functions import (
     temp_bucket,
     week_start,
 )
+from pedalwise.functions.timeparts import epoch_micros
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -119,3 +120,9 @@ def test_week_start_is_monday(spark):
 
 def test_week_start_of_null(spark):
     assert one(spark, week_start(F.col("v")), None, "v date") is None
+
+
+def test_seconds_ignore_the_hour_that_the_zone_skips(spark):
+    got = spark.sql("select timestamp_ntz'2025-03-09 01:59:59.5' a, timestamp_ntz'2025-03-09 02:30:00' b").select(
+        seconds_between("a", "b"), epoch_micros("b") - epoch_micros("a")).first()
+    assert tuple(got) == (1801, 1_800_500_000)

@@ -10,9 +10,10 @@ import json
 
 import pytest
 
+from pedalwise.plans.pipeline import files_to_marts
 from pedalwise.sources import context
 from pedalwise.sources.landing import line_quality, parse_trip_lines, read_trip_csv_files
-from pedalwise.sources.loads import export_holidays_csv, load_trip_lines
+from pedalwise.sources.loads import export_holidays_csv, load_context_lines, load_trip_lines
 from pedalwise.sources.tables import new_work_dir
 
 HEADER = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,"
@@ -154,6 +155,51 @@ def test_fetch_payloads_uses_transport_and_fails_on_http_error(spark):
         bad.collect()
 
 
+class FailsFirst:
+    """A made-up service that fails a number of times before it answers."""
+
+    def __init__(self, times, body):
+        self.left, self.body = times, body
+
+    def __call__(self, url, timeout):
+        self.left -= 1
+        if self.left == 0:
+            raise TimeoutError("made up")
+        return (200, "{}") if self.left > 0 else (200, self.body)
+
+
+def test_fetch_asks_again_three_times(spark):
+    reqs = context.holiday_requests(span(spark, "2022-01-01", "2022-01-02"))
+
+    def fetch(times):
+        return context.fetch_payloads(reqs, lambda r: "http://h", FailsFirst(times, "[]"), context.is_holiday_answer)
+
+    assert [r.body for r in fetch(3).collect()] == ["[]"]
+    with pytest.raises(Exception, match="after 3 retries"):
+        fetch(4).collect()
+
+
+def test_context_files_fill_both_tables(spark):
+    """The lines are made up for the test."""
+    long = '"' + 'a""' * 20_000 + '"'
+    files = {"landing/weather/a.csv": ["h", '2025-01-01T00:00,"1.50",,\\N,""\r', "x,1", "", 'x,5" y,1,2,3', 'x,1,2,3,"4'],
+             "landing/holidays/b.csv": ["h", '2025-01-01,"New, ""Year"""', "2025-01-02," + long, '"2025-01-03,x'],
+             "landing/other.csv": ["h", "1,2"]}
+    rows = [(name, dt.datetime(2025, 2, 1), i, line) for name, lines in files.items()
+            for i, line in enumerate(lines, start=1)]
+    lines = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, line_no long, line string")
+    for _ in range(2):
+        target = new_work_dir(spark, "test-context")
+        got = {(r.raw_table, r.line_no): (r.fields, r._ingested_at) for r in load_context_lines(lines, target).collect()}
+        assert got == {
+            ("raw_weather", 2): (["2025-01-01T00:00", "1.50", None, None, ""], dt.datetime(2025, 2, 1)),
+            ("raw_weather", 5): (["x", '5" y', "1", "2", "3"], dt.datetime(2025, 2, 1)),
+            ("raw_holidays", 2): (["2025-01-01", 'New, "Year"'], None),
+            ("raw_holidays", 3): (["2025-01-02", 'a"' * 20_000], None)}
+        assert spark.table("raw_weather").count() == 2
+        assert spark.read.parquet(f"{target}/raw_weather_load_report").first().malformed_lines == 3
+
+
 def test_export_holidays_csv_round_trip(spark):
     df = spark.createDataFrame(
         [(dt.date(2025, 1, 1), 'New, "Year"'), (dt.date(2025, 3, 17), ""),
@@ -190,3 +236,23 @@ def test_load_writes_rows_and_counts_malformed_lines(spark):
     assert raw.count() == 1
     report = spark.read.parquet(f"{target}/load_report").first()
     assert (report.data_lines, report.loaded_rows, report.malformed_lines) == (3, 1, 2)
+
+
+def test_one_run_from_csv_files_to_marts(spark):
+    """Trips and answers are made up for the test."""
+    folder = new_work_dir(spark, "test-files")
+    trips = ["A,classic_bike,2025-01-01 10:00:00,2025-01-01 10:10:00,S,1,E,2,41.9,-87.6,41.9,-87.6,member",
+             "B,classic_bike,2025-01-01 11:00:00,2025-01-01 11:10:00,S,1,E,2,41.9,-87.6,41.9,-87.6,member"]
+    with open(f"{folder.removeprefix('file:')}/trips.csv", "w") as fh:
+        fh.write("\n".join([HEADER, *trips]) + "\n")
+
+    def answer(url, timeout):
+        if "/2025/US" in url:
+            return 200, '[{"date": "2025-01-01", "name": "New Year"}]'
+        return 200, ('{"hourly": {"time": ["2025-01-01T10:00"], "temperature_2m": [3.5], "precipitation": [0.0], '
+                     '"wind_speed_10m": [9.0], "apparent_temperature": [1.0]}}')
+
+    report = files_to_marts(spark, folder, new_work_dir(spark, "test-marts"), "http://w", "http://h", answer)
+    assert report.count() == 18 and all(r.passed for r in report.collect())
+    day = spark.newSession().table("daily_demand").first()
+    assert (day.rides, day.avg_temp_c, day.is_holiday) == (2, 3.5, True)

@@ -197,3 +197,29 @@ def test_weather_demand_fit_matches_least_squares(spark):
     two = daily.filter("trip_date <= date'2025-01-02'")
     for r in wr.weather_demand_fit(two).collect():
         assert r.days == 2 and r.intercept is None and r.r_squared is None
+
+
+def test_route_travel_time_interpolates(staged):
+    trips, pdf = staged
+    got = {(r.start_station_id, r.end_station_id): (r.trips, r.median_min, r.p90_min)
+           for r in reports.route_travel_time(trips).collect()}
+    pairs = pdf.dropna(subset=["start_station_id", "end_station_id"]).groupby(["start_station_id", "end_station_id"])
+    assert len(got) == pairs.ngroups
+    for pair, minutes in pairs.trip_duration_min:
+        assert got[pair] == pytest.approx((len(minutes), minutes.quantile(0.5), minutes.quantile(0.9)))
+
+
+def test_fleet_in_use_counts_trips_minute_by_minute(spark):
+    at = dt.datetime(2025, 3, 9, 1, 30)
+    spans = [(0, 30), (10, 100), (30, 45), (30, 31), (-1440, 20)]
+    rows = [("classic_bike", at + dt.timedelta(minutes=a), at + dt.timedelta(minutes=b)) for a, b in spans]
+    trips = spark.createDataFrame([*rows, (None, at, at + dt.timedelta(seconds=9))],
+                                  "rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    got = {(r.hour, r.rideable_type): (r.peak_in_use, r.mean_in_use)
+           for r in reports.fleet_in_use_hourly(trips).collect()}
+    busy = {}
+    for m in range(-1440, 100):
+        moment = at + dt.timedelta(minutes=m)
+        busy.setdefault(moment.replace(minute=0), []).append(sum(a <= m < b for a, b in spans))
+    want = {(h, "classic_bike"): (max(n), pytest.approx(sum(n) / 60)) for h, n in busy.items() if any(n)}
+    assert got == {**want, (at.replace(minute=0), None): (1, pytest.approx(9 / 3600))}
