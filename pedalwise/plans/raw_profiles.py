@@ -6,11 +6,12 @@ to explain what staging later removes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwise.functions import RIDER_TYPES, clean_label, month_start, parse_local_time
 from pedalwise.operators.joins import bounded_broadcast
+from pedalwise.sources.landing import line_quality, line_text
 from pedalwise.sources.schemas import TRIP_COLUMNS
 from pedalwise.sources.tables import read_growing_table
 
@@ -61,6 +62,28 @@ def file_load_summary(raw: DataFrame) -> DataFrame:
         F.min(start).alias("min_start"), F.max(start).alias("max_start"))
 
 
+def repeated_file_deliveries(lines: DataFrame) -> DataFrame:
+    """Landed trip files with the same lines as an earlier one, and how many
+    rows they load once more.
+
+    A file is told by its number of lines and 128 bits of hashes over each line
+    and its place. Hashes combine in any order, so a large file is digested by
+    many tasks and no file is gathered in one. Files that load no row are left out.
+    """
+    text = line_text()
+    files = lines.groupBy(F.col("file_name").alias("source_file")).agg(
+        F.min("landed_at").cast("timestamp_ntz").alias("landed_at"), F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("line_no", text)).alias("h1"),
+        F.bit_xor(F.xxhash64(text, F.lit("|"), "line_no")).alias("h2"))
+    loaded = line_quality(lines).filter("loaded_rows > 0").select("source_file", "loaded_rows")
+    equal = Window.partitionBy("n", "h1", "h2").orderBy("landed_at", "source_file")
+    original = F.first("source_file").over(equal)
+    return files.join(loaded, "source_file").withColumn("original_file", original).filter(
+        F.col("source_file") != F.col("original_file")).select(
+        F.col("source_file").alias("file_name"), "landed_at", "original_file",
+        F.col("loaded_rows").alias("doubled_rows"))
+
+
 def late_trip_arrivals(raw: DataFrame) -> DataFrame:
     """How raw rows of each start month spread over load months."""
     start = parse_local_time("started_at")
@@ -113,6 +136,11 @@ def file_load_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return file_load_summary(read_growing_table(spark, source_dir, "raw_trips"))
 
 
+def repeated_file_deliveries_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip files delivered again under another name."""
+    return repeated_file_deliveries(read_growing_table(spark, source_dir, "landing_lines"))
+
+
 def late_trip_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start month against load month."""
     return late_trip_arrivals(read_growing_table(spark, source_dir, "raw_trips"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalwise.functions import hour_start, month_start, pct
+from pedalwise.functions import haversine_km, hour_start, month_start, pct
+from pedalwise.operators.joins import bounded_broadcast
 from pedalwise.operators.quantiles import exact_percentiles
 from pedalwise.plans.marts import duration_seconds, staged_inputs
-from pedalwise.sources.tables import new_work_dir
+from pedalwise.sources.tables import new_work_dir, read_table
 
 TOP_STATIONS_PER_MONTH = 10
 TOP_ROUTES = 20
@@ -76,6 +77,72 @@ def station_daily_inventory(trips: DataFrame) -> DataFrame:
                     F.sum(net).over(upto).cast("long").alias("cumulative_net_flow"))
 
 
+def station_rebalancing_moves(hourly_flow: DataFrame) -> DataFrame:
+    """Fewest bike moves per date that even out every station's net flow.
+
+    A date's surplus bikes, lined up by station id, go to its missing places,
+    lined up likewise. Each station covers a stretch of its line, and a move is
+    a stretch where neither side changes, so one ordered pass over the ends of
+    the stretches finds all moves without pairing stations. Bikes without a
+    taker, or places without a giver, have a NULL station on the other side.
+    """
+    net = hourly_flow.groupBy(F.col("hour").cast("date").alias("date"), "station_id").agg(
+        F.sum("net_flow").alias("net")).filter("net != 0")
+    line = Window.partitionBy("date", F.col("net") > 0).orderBy("station_id")
+    end = F.sum(F.abs("net")).over(line)
+    ends = net.withColumn("end", end).select("date", (F.col("net") > 0).alias("gives"), F.inline(F.array(
+        F.struct((F.col("end") - F.abs("net")).alias("at"), F.lit(True).alias("opens"), "station_id"),
+        F.struct(F.col("end").alias("at"), F.lit(False).alias("opens"),
+                 F.lit(None).cast("string").alias("station_id")))))
+    order = Window.partitionBy("date").orderBy("at", "opens", "gives")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def current(gives: bool) -> F.Column:
+        latest = F.last(F.when(F.col("gives") == gives, F.struct("station_id")), ignorenulls=True)
+        return latest.over(so_far)["station_id"]
+
+    moves = ends.select("date", current(True).alias("from_station_id"), current(False).alias("to_station_id"),
+                        (F.lead("at").over(order) - F.col("at")).alias("bikes"))
+    return moves.filter("bikes > 0")
+
+
+def station_dock_utilisation(trips: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Use of each station's docks per day, and whether the day's trips fit.
+
+    The balance is arrivals less departures since midnight. A swing between its
+    lowest and highest value beyond the number of docks means that bikes must
+    have been brought or taken by other means. Movements are summed per moment
+    first, so a busy station's day is ordered over its moments, not its trips.
+    """
+    moves = trips.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr"))))).filter(F.col("station_id").isNotNull())
+    moments = moves.groupBy("station_id", F.col("at").cast("date").alias("date"), "at").agg(
+        F.sum("dep").alias("dep"), F.sum("arr").alias("arr"))
+    balance = F.sum(F.col("arr") - F.col("dep")).over(Window.partitionBy("station_id", "date").orderBy("at"))
+    days = moments.withColumn("balance", balance).groupBy("station_id", "date").agg(
+        F.sum("dep").alias("departures"), F.sum("arr").alias("arrivals"),
+        (F.greatest(F.max("balance"), F.lit(0)) - F.least(F.min("balance"), F.lit(0))).alias("swing"))
+
+    # Days and dock records of a station in one line: each day takes the last record before it.
+    records = capacity.filter(F.col("station_id").isNotNull() & F.col("valid_from").isNotNull()
+                              & F.col("docks").isNotNull()).select(
+        "station_id", F.col("valid_from").cast("timestamp_ntz").alias("since"), "record_id",
+        F.col("docks").alias("recorded"))
+    line = days.withColumn("since", F.col("date").cast("timestamp_ntz")).unionByName(
+        records, allowMissingColumns=True)
+    latest = Window.partitionBy("station_id").orderBy("since", F.asc_nulls_last("record_id")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = line.withColumn("docks", F.last("recorded", ignorenulls=True).over(latest)).filter(
+        F.col("date").isNotNull())
+    movements = F.col("departures") + F.col("arrivals")
+    return out.select("station_id", "date", "departures", "arrivals", F.col("docks").cast("int").alias("docks"),
+                      F.when(F.col("docks") != 0, movements / F.col("docks")).alias("turnover"), "swing",
+                      (F.col("swing") > F.col("docks")).alias("overrun"))
+
+
 def top_start_stations(trips: DataFrame, k: int = TOP_STATIONS_PER_MONTH) -> DataFrame:
     """The ``k`` busiest start stations per month and rider type.
 
@@ -175,6 +242,28 @@ def station_catalog(trips: DataFrame) -> DataFrame:
         "lat", "lng")
 
 
+def dockless_nearest_station(trips: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The nearest known station of every trip end without a station id.
+
+    Stations are few and fixed, and coordinates away from stations are coarse:
+    each distinct position is compared with the list of stations once. Both are
+    NULL where a coordinate is unknown or no station has a position.
+    """
+    ends = trips.select("ride_id", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}_station_id").alias("known_id"),
+                 F.col(f"{side}_lat").alias("lat"), F.col(f"{side}_lng").alias("lng"))
+        for side in ("start", "end")]))).filter(F.col("known_id").isNull())
+    stations = catalog.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).agg(
+        F.collect_list(F.struct("station_id", "lat", "lng"))).scalar()
+    nearest = F.array_min(F.transform("stations", lambda s: F.struct(
+        haversine_km("lat", "lng", s["lat"], s["lng"]).alias("distance_km"), s["station_id"].alias("station_id"))))
+    places = ends.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("lat", "lng").distinct(
+        ).withColumn("stations", stations)
+    found = bounded_broadcast(places.select("lat", "lng", nearest.alias("nearest")))
+    return ends.join(found, ["lat", "lng"], "left").select(
+        "ride_id", "side", "nearest.station_id", "nearest.distance_km")
+
+
 def station_name_conflicts(trips: DataFrame) -> DataFrame:
     """Station ids known under two or more names, names in code-point order."""
     names = _station_names(trips)
@@ -231,14 +320,35 @@ def round_trips_by_station_job(spark: SparkSession, source_dir: str) -> DataFram
     return round_trips_by_station(_trips(spark, source_dir))
 
 
-def station_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The derived station dimension. Six branches read the staged trips, so
-    the columns they need are stored once."""
+def _stored_trips(spark: SparkSession, source_dir: str, *more: str) -> DataFrame:
+    """The columns that a catalog needs, and ``more``, stored once: its six
+    branches all read the staged trips."""
     path = f"{new_work_dir(spark, 'station-trips')}/trips"
     _trips(spark, source_dir).select(
         "start_station_id", "start_station_name", "end_station_id", "end_station_name",
-        "start_lat", "start_lng").write.parquet(path)
-    return station_catalog(spark.read.parquet(path))
+        "start_lat", "start_lng", *more).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def station_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The derived station dimension."""
+    return station_catalog(_stored_trips(spark, source_dir))
+
+
+def dockless_nearest_station_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearest station of trip ends without one."""
+    trips = _stored_trips(spark, source_dir, "ride_id", "end_lat", "end_lng")
+    return dockless_nearest_station(trips, station_catalog(trips))
+
+
+def station_rebalancing_moves_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bike moves that even out each day."""
+    return station_rebalancing_moves(station_hourly_net_flow(_trips(spark, source_dir)))
+
+
+def station_dock_utilisation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily dock use per station."""
+    return station_dock_utilisation(_trips(spark, source_dir), read_table(spark, source_dir, "station_capacity"))
 
 
 def station_name_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:

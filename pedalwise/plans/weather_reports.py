@@ -26,12 +26,14 @@ from pedalwise.plans.marts import (
 from pedalwise.plans.staging import stage_weather
 from pedalwise.sources.context import trip_span
 from pedalwise.sources.schemas import WEATHER_READINGS
-from pedalwise.sources.tables import read_growing_table, read_table
+from pedalwise.sources.tables import new_work_dir, read_growing_table, read_table
 
 # Width of the temperature bands, degrees C.
 TEMP_BAND_WIDTH = 2
 # Rider types a demand fit is made for.
 FIT_RIDER_TYPES = ("member", "casual")
+# Residual standard deviations beyond which a date is out of the ordinary.
+ANOMALY_DEVIATIONS = 3
 
 
 def _hours_with_weather(counts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -61,6 +63,16 @@ def hourly_temperature_response(counts: DataFrame, weather: DataFrame) -> DataFr
     return _rides_per_hour_by(counts, weather, band, "temp_band")
 
 
+def _fit_days(daily: DataFrame) -> DataFrame:
+    """Days that a demand fit rests on: rides ``y``, temperature ``x1`` and
+    precipitation ``x2`` per rider type."""
+    d = daily.filter(F.col("member_casual").isin(*FIT_RIDER_TYPES)
+                     & F.col("avg_temp_c").isNotNull() & F.col("total_precip_mm").isNotNull())
+    return d.groupBy("member_casual", "trip_date").agg(
+        F.sum("rides").cast("double").alias("y"), F.first("avg_temp_c").alias("x1"),
+        F.first("total_precip_mm").alias("x2"))
+
+
 def weather_demand_fit(daily: DataFrame) -> DataFrame:
     """Least-squares fit of daily rides on mean temperature and total
     precipitation, per rider type, with R squared.
@@ -69,11 +81,7 @@ def weather_demand_fit(daily: DataFrame) -> DataFrame:
     aggregations). With fewer than three days, or when the two regressors
     do not determine a unique fit, coefficients and R squared are NULL.
     """
-    d = daily.filter(F.col("member_casual").isin(*FIT_RIDER_TYPES)
-                     & F.col("avg_temp_c").isNotNull() & F.col("total_precip_mm").isNotNull())
-    d = d.groupBy("member_casual", "trip_date").agg(
-        F.sum("rides").cast("double").alias("y"), F.first("avg_temp_c").alias("x1"),
-        F.first("total_precip_mm").alias("x2"))
+    d = _fit_days(daily)
     means = d.groupBy("member_casual").agg(
         F.count(F.lit(1)).alias("days"), F.avg("y").alias("my"), F.avg("x1").alias("m1"),
         F.avg("x2").alias("m2"))
@@ -100,6 +108,42 @@ def weather_demand_fit(daily: DataFrame) -> DataFrame:
         F.when(F.col("syy") > 0, F.lit(1.0) - ss_res / F.col("syy")).alias("r_squared"))
 
 
+def demand_anomalies(daily: DataFrame, weather: DataFrame) -> DataFrame:
+    """Dates whose rides are far from what their weather lets expect.
+
+    Every date of the span is checked for each fitted rider type, also those
+    without rides, which show gaps in the data. ``daily`` is the daily demand;
+    dates on which nobody rode take their weather from all staged hours. It is
+    read several times and should be a stored table.
+    """
+    fit = weather_demand_fit(daily).filter(F.col("temp_coef").isNotNull())
+    predicted = F.col("intercept") + F.col("temp_coef") * F.col("x1") + F.col("precip_coef") * F.col("x2")
+    residual = F.col("y") - predicted
+    spread = _fit_days(daily).join(fit, "member_casual").groupBy(
+        "member_casual", "days", "intercept", "temp_coef", "precip_coef").agg(
+        F.sum(residual * residual).alias("ss")).withColumn(
+        "residual_sd", F.when(F.col("days") > 3, F.sqrt(F.col("ss") / (F.col("days") - 3))))
+
+    dates = daily.agg(F.min("trip_date").alias("lo"), F.max("trip_date").alias("hi")).filter(
+        F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("trip_date"))
+    rides = [F.sum(F.when(F.col("member_casual") == t, F.col("rides"))).alias(t) for t in FIT_RIDER_TYPES]
+    ridden = daily.groupBy("trip_date").agg(
+        *rides, F.first("avg_temp_c").alias("t"), F.first("total_precip_mm").alias("p"), F.lit(True).alias("ridden"))
+    all_hours = daily_weather_summary(weather).select(
+        F.col("weather_date").alias("trip_date"), "avg_temp_c", "total_precip_mm")
+    days = dates.join(ridden, "trip_date", "left").join(all_hours, "trip_date", "left").select(
+        "trip_date", F.when(F.col("ridden"), F.col("t")).otherwise(F.col("avg_temp_c")).alias("x1"),
+        F.when(F.col("ridden"), F.col("p")).otherwise(F.col("total_precip_mm")).alias("x2"),
+        F.inline(F.array(*[F.struct(F.lit(t).alias("member_casual"), F.coalesce(t, F.lit(0)).alias("rides"))
+                           for t in FIT_RIDER_TYPES])))
+    out = days.join(spread, "member_casual", "left").withColumn("predicted_rides", predicted)
+    deviation = F.when(F.col("residual_sd") != 0,
+                       (F.col("rides") - F.col("predicted_rides")) / F.col("residual_sd"))
+    return out.withColumn("deviation", deviation).select(
+        "trip_date", "member_casual", "rides", "predicted_rides", "residual_sd", "deviation",
+        (F.abs("deviation") > ANOMALY_DEVIATIONS).alias("is_anomaly"))
+
+
 def weather_coverage_gaps(span: DataFrame, counts: DataFrame, weather: DataFrame) -> DataFrame:
     """Whole local hours of the trip span without a weather reading, with
     the trips that started in each. The hour grid is bounded by the span."""
@@ -184,6 +228,14 @@ def weather_demand_fit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_demand_fit(daily_demand(hourly_trip_counts(trips), weather, holidays))
 
 
+def demand_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dates with unexpected demand."""
+    trips, weather, holidays = staged_inputs(spark, source_dir)
+    path = f"{new_work_dir(spark, 'demand-anomalies')}/daily"
+    daily_demand(hourly_trip_counts(trips), weather, holidays).write.parquet(path)
+    return demand_anomalies(spark.read.parquet(path), weather)
+
+
 def weather_coverage_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Span hours without a weather reading."""
     trips, weather, _ = staged_inputs(spark, source_dir)
