@@ -10,6 +10,7 @@ toxicity by itself, which keeps false positives on neutral mentions low.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -50,7 +51,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Probability-like score of a whole text; null counts as empty."""
-        return _sigmoid(self.bias + sum(
+        return _sigmoid(self.bias + math.fsum(
             self.weights[f] for f in features(word_set(text)) & self.weights.keys()))
 
 
@@ -140,7 +141,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS,
 
     read_udf = F.udf(read, "copies long, words array<string>")
     rows = materialize(texts.join(F.broadcast(wanted), "id").select("toxic", read_udf("text").alias("r"))
-                       .select("toxic", "r.*").dropDuplicates(["toxic", "copies"]), "labelled-words")
+                       .select("toxic", "r.*").groupBy("toxic", "copies").agg(F.min("words").alias("words")),
+                       "labelled-words")
     size = rows.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
     if not size["all"]:
         return ToxicityModel({}, -30.0)
@@ -160,7 +162,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS,
     used = F.udf(lambda words: [w for w in words if w in names or any(w[:n] in begins for n in BEGINNINGS)],
                  "array<string>")
     sample = rows.select("toxic", used("words").alias("words")).toLocalIterator()
-    return fit_weights([(set(r["words"]), r["toxic"]) for r in sample], vocabulary)
+    # In a fixed order, so that rounding and with it the model is the same in every run.
+    return fit_weights([(set(words), toxic) for words, toxic in sorted((r["words"], r["toxic"]) for r in sample)],
+                       vocabulary)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -251,3 +251,11 @@ def test_top_k_equals_brute_force(spark):
         best = sorted((-int(whole[q] @ whole[i]), i) for i in range(500) if i != q)[:10]
         assert [table[q, r + 1] for r in range(10)] == [(i, -s) for s, i in best]
     assert len(table) == 50
+
+
+def test_toxicity_model_does_not_depend_on_row_order(spark):
+    texts = ["you are vile scum", "scum you are vile vile", "a calm walk", "walk a calm calm", "vile people", "calm day"]
+    docs = spark.createDataFrame([(i, texts[i % 6]) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int("vile" in texts[i % 6])) for i in range(60)], "doc_id long, toxic int")
+    backwards = docs.orderBy(F.desc("doc_id")).repartition(7)
+    assert toxicity.train(docs, labels) == toxicity.train(backwards, labels)
