@@ -14,7 +14,7 @@ is missed, whatever the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, islice
 
 import numpy as np
@@ -61,17 +61,18 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) per row."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                 keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` (longs) and ``fp`` (the fingerprint as a signed long) per row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((simhash(t.as_py(), shingle_words) for t in batch.column("text")),
                                  dtype=np.uint64, count=batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
+                [*(batch.column(k) for k in keys), pa.array(prints.view(np.int64))], [*keys, "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fp long")
+    return docs.select(*[F.col(k).cast("long") for k in keys], F.col("text").cast("string")).mapInArrow(
+        run, ", ".join(f"{k} long" for k in [*keys, "fp"]))
 
 
 def covering_masks(radius: int, bits: int = BITS) -> list[int]:
@@ -115,6 +116,19 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFram
     return pairs.union(near.join(centres, "via").where("a <> b").select("a", "b")).distinct()
 
 
+def _groups(rows: DataFrame, radius: int) -> DataFrame:
+    """Near-duplicate group of every fingerprint among ``rows`` (``doc_id``,
+    ``fp``): ``fp``, ``label``, which no other group has, and
+    ``component_id``, the smallest ``doc_id`` of the group."""
+    prints = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "prints")
+    labels = connected_components(fingerprint_links(prints.select("fp"), radius))
+    member = (prints.join(labels.withColumnRenamed("node", "fp"), "fp", "left")
+              .select("fp", "first_id", F.coalesce("label", "fp").alias("label")))
+    member = materialize(member, "members")
+    groups = materialize(member.groupBy("label").agg(F.min("first_id").alias("component_id")), "groups")
+    return materialize(member.join(groups, "label").select("fp", "label", "component_id"), "named")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           radius: int = MAX_DISTANCE) -> DataFrame:
     """Near-duplicate group of every document.
@@ -126,14 +140,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     empty table gives an empty result.
     """
     rows = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    prints = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "prints")
-    labels = connected_components(fingerprint_links(prints.select("fp"), radius))
-    member = (prints.join(labels.withColumnRenamed("node", "fp"), "fp", "left")
-              .select("fp", "first_id", F.coalesce("label", "fp").alias("label")))
-    member = materialize(member, "members")
-    groups = materialize(member.groupBy("label").agg(F.min("first_id").alias("component_id")), "groups")
-    named = materialize(member.join(groups, "label").select("fp", "component_id"), "named")
-    return rows.join(named, "fp").select(
+    return rows.join(_groups(rows, radius), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -141,18 +148,22 @@ def keep_first_of_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                         radius: int = MAX_DISTANCE) -> DataFrame:
     """One document of every near-duplicate group: the one with the smallest id.
 
-    Of rows that share that id the one with the smallest text stays. A row
+    If several texts of a group share that id, the smallest text stays. An id
+    may occur in any number of groups; each keeps its own document. A row
     without an id is ranked after all ids, by a hash of its text. Columns and
     column order are unchanged, whatever the other columns are called.
     """
-    text_id = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    digest = F.xxhash64("text")
+    text_id = digest.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     rest = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), text_id).alias("id"),
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), text_id).alias("doc_id"), digest.alias("digest"),
                        F.struct("text", *rest).alias("row"))
-    groups = near_duplicate_groups(rows.select(F.col("id").alias("doc_id"), "row.text"),
-                                   shingle_words, radius)
-    kept = materialize(groups.select(F.col("component_id").alias("id")).distinct(), "kept")
-    return (rows.join(kept, "id", "left_semi").groupBy("id").agg(F.min("row").alias("row"))
+    # An id and the hash of a text find the text again without storing it.
+    place = ["doc_id", "digest"]
+    prints = materialize(fingerprints(rows.select(*place, "row.text"), shingle_words, place), "fingerprints")
+    first = materialize(prints.join(_groups(prints, radius), "fp").where("doc_id = component_id")
+                        .select(*place, "label").distinct(), "first")
+    return (rows.join(first, place).groupBy("label").agg(F.min("row").alias("row"))
             .select(*[F.col(f"row.`{c}`") for c in docs.columns]))
 
 

@@ -88,16 +88,34 @@ def test_links_join_what_brute_force_joins(spark, monkeypatch, limit):
 
 
 def test_near_duplicates_keep_one_row_of_each_group(spark):
-    docs = documents(spark, sample())
+    rows = sample()
+    docs = documents(spark, rows)
     groups = simhash.near_duplicate_groups(docs).collect()
     assert len(groups) == docs.count()
     kept = simhash.keep_first_of_group(docs)
     assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.collect() if r.doc_id is not None]
-    assert sorted(ids) == sorted({g.component_id for g in groups if g.component_id is not None})
+    label = {p: p for p in (simhash.simhash(t) for _, t, _ in rows)}
+    for _ in label:
+        for a in label:
+            for b in label:
+                if (a ^ b).bit_count() <= 2:
+                    label[a] = label[b] = min(label[a], label[b])
+    first = {}
+    for doc_id, text, _ in rows:
+        rank = doc_id is None, doc_id or 0, text or ""
+        group = label[simhash.simhash(text)]
+        first[group] = min(first.get(group, rank), rank)
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(first.values())
     assert simhash.near_duplicate_groups(empty(spark)).count() == simhash.keep_first_of_group(empty(spark)).count() == 0
 
 
+def test_texts_under_one_id_stay_unless_they_are_near_duplicates(spark):
+    one, other = "a walk along the quiet river bank", "prices of wheat and barley rose again"
+    docs = documents(spark, [(3, one, "a"), (5, one, "a"), (5, other, "a"), (None, other, "a"), (None, "third text", "a")])
+    kept = [(r.doc_id, r.text) for r in simhash.keep_first_of_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (5, other), (None, "third text")], key=str)
+
+
 def removed_by_brute_force(rows, length):
     seen, out = {}, {}
     for doc, text in sorted({(-1 if i is None else i, t or "") for i, t, _ in rows}):
