@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalwise.llm.storage import materialize, read_documents
+from pedalwise.sources.tables import new_work_dir
 
 SHARD_BYTES = 16 << 20
 # Bits by which the directory is extended in one pass over the data.
@@ -60,16 +62,20 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES
         open_, depth = found.where("shard is null").select("row", "bytes", "bits"), depth + STEP
 
 
-def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write ``docs`` as Parquet, one folder ``shard=<prefix>`` per shard."""
+def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
+    """Write ``docs`` as Parquet, one folder ``shard=<prefix>`` per shard, and
+    return the stored rows with their ``shard``. ``limit`` counts bytes of text."""
     sized = docs.withColumn("shard_bytes", F.octet_length("text"))
     (assign_shards(sized, "doc_id", "shard_bytes", limit).drop("shard_bytes")
      .repartition("shard").write.partitionBy("shard").parquet(path))
+    # The declared type keeps leading zeros; an empty prefix is stored as null.
+    stored = docs.sparkSession.read.schema(T.StructType([*docs.schema.fields, T.StructField("shard", T.StringType())]))
+    return stored.parquet(path).withColumn("shard", F.coalesce("shard", F.lit("")))
 
 
 def shards_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``shard`` of every row of ``documents``."""
-    docs = read_documents(spark, source_dir)
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return assign_shards(sized, "doc_id", "n_bytes")
+    """Write the ``documents`` table in shards to a fresh folder; ``doc_id``,
+    ``n_bytes`` and ``shard`` of every stored row."""
+    stored = write_shards(read_documents(spark, source_dir), f"{new_work_dir(spark, 'shards')}/documents")
+    return stored.select(F.col("doc_id").cast("long").alias("doc_id"),
+                         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")

@@ -27,6 +27,7 @@ from pedalwise.llm import (
     urls,
 )
 from pedalwise.llm.components import connected_components
+from pedalwise.sources.tables import new_work_dir
 
 # Extra columns carry names that the operators also use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fp long, row string, size long"
@@ -224,6 +225,22 @@ def test_shards_fit_their_limit_even_for_one_key(spark):
     assert sharding.assign_shards(rows.limit(0), "doc_id", "n_bytes", 1000).count() == 0
 
 
+def test_written_shards_hold_every_document(spark, small_dir):
+    docs = documents(spark, sample())
+    for limit in (1000, 1 << 20):
+        path = f"{new_work_dir(spark, 'test-shards')}/out"
+        stored = sharding.write_shards(docs, path, limit)
+        assert sorted(map(str, stored.drop("shard").collect())) == sorted(map(str, docs.collect()))
+        sums = stored.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("b"), F.count("*").alias("n")).collect()
+        assert all((s.b or 0) <= limit or s.n == 1 for s in sums)
+        folders = {f.split("/shard=")[1].split("/")[0] for f in stored.inputFiles()}
+        assert folders == {s.shard or "__HIVE_DEFAULT_PARTITION__" for s in sums}
+    assert sharding.write_shards(empty(spark), f"{new_work_dir(spark, 'test-shards')}/out").count() == 0
+    report = sharding.shards_of_documents(spark, small_dir)
+    assert report.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    assert all("/shard=" in f for f in report.inputFiles())
+
+
 def test_languages_of_held_out_rows(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = languages.languages_of_documents(spark, mid_dir).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
