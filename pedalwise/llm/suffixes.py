@@ -299,7 +299,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     data = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                       F.shiftrightunsigned(F.xxhash64(data), 33).alias("twin"), data.alias("data"))
+                       F.xxhash64(data).alias("twin"), data.alias("data"))
     spans = materialize(repeated_spans(rows.select("doc", "twin", "data"), length)
                         .groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "size")).alias("spans")),
                         "spans")

@@ -145,6 +145,13 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, crowded):
     assert suffixes.repeat_report(empty(spark)).count() == 0
 
 
+def test_texts_under_one_id_with_similar_hashes_stay_apart(spark):
+    texts = [f"{i} {PASSAGE}" for i in (20340, 33983)]
+    assert len({xxhash.xxh64_intdigest(t, 42) >> 33 for t in texts}) == 1
+    got = suffixes.repeat_report(documents(spark, [(7, t, "a") for t in texts])).collect()
+    assert sorted(r.n_removed for r in got) == [0, len(PASSAGE) + 1]
+
+
 def test_targets_stop_at_the_cap_and_share_the_rest():
     assert mixing.share_out([100, 100, 100], [5, 2, 1], 450, 2) == [200, 500 / 3, 250 / 3]
     assert mixing.share_out([0, 10], [5, 2], 15, 2) == [0, 15]
