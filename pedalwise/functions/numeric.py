@@ -39,9 +39,13 @@ def exact_sum(c: Column | str) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Mean of non-NULL doubles from an exact decimal sum; NULL if none."""
-    x = _col(c)
-    return (F.sum(x.try_cast(EXACT_SUM_TYPE)) / F.count(x)).cast("double")
+    """Mean of non-NULL doubles from an exact decimal sum; NULL if none.
+
+    The division is done on doubles: a decimal quotient would keep only six
+    places and could lift a mean over a bucket's cut.
+    """
+    x = _col(c).try_cast(EXACT_SUM_TYPE)
+    return F.sum(x).cast("double") / F.count(x)
 
 
 def haversine_km(lat1: Column | str, lng1: Column | str,

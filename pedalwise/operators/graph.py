@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalwise.operators.joins import MAX_BROADCAST_ROWS
 from pedalwise.sources.tables import ensure_checkpoint_dir
 
 DAMPING = 0.85
+# Up to this many nodes, each an id and a number, go to every executor.
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def _step_done(df: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1
                                (F.col("w") / F.col("out_w")).alias("share"))
                        .repartition(parts, "node"))
     nodes = _step_done(nodes.repartition(parts, "node"))
-    broadcast_ok = n <= MAX_BROADCAST_ROWS
+    broadcast_ok = n <= MAX_BROADCAST_NODES
     base = F.lit((1.0 - damping) / n)
 
     def step(x: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     n = labels.count()
     moved = n
     while moved:
-        lab = F.broadcast(labels) if n <= MAX_BROADCAST_ROWS else labels
+        lab = F.broadcast(labels) if n <= MAX_BROADCAST_NODES else labels
         from_nbrs = (und.join(lab.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
                      .groupBy(F.col("u").alias("node")).agg(F.min("nl").alias("nbr_label")))
         new = labels.join(from_nbrs, "node", "left").select(

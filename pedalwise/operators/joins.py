@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 # Largest dimension that is shipped to every executor. Hourly weather for
 # one location is under 9,000 rows a year and holidays a few dozen, so real
 # inputs are far below this; anything larger is joined by shuffle instead.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``dim`` marked for broadcast only after its size has been checked.
 
-    The row count is measured (the dimension is cached for the join that
-    follows). Above ``max_rows`` the dimension is returned unmarked and
+    The dimension is computed once and measured, as the length of its rows
+    written as text. A small one is returned as a table of constants; nothing
+    stays cached. Above ``max_bytes`` the dimension is returned unmarked and
     Spark plans a shuffle join, so a broadcast never grows with the data.
     """
-    dim = dim.cache()
-    if dim.count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    dim = dim.persist()
+    try:
+        size = dim.agg(F.sum(F.octet_length(F.to_csv(F.struct("*"))) + len(dim.columns))).first()[0] or 0
+        if size > max_bytes:
+            return dim
+        return F.broadcast(dim.sparkSession.createDataFrame(dim.toArrow(), dim.schema))
+    finally:
+        dim.unpersist()
 
 
 def attach_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:

@@ -24,12 +24,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalwise.operators.joins import bounded_broadcast
+from pedalwise.sources.tables import store_step
 
 
 def _same_as_previous(col: pd.Series) -> pd.Series:
@@ -85,9 +86,8 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     range-partitioned path runs.
     """
     g = list(group_cols)
-    per_value = (df.filter(F.col(value_col).isNotNull())
-                 .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+    per_value = store_step(df.filter(F.col(value_col).isNotNull())
+                           .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n")), "value-counts")
     largest = per_value.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
     if largest <= max_values_per_task:
         q = F.percentile(value_col, list(quantiles), F.col("_n"))
@@ -104,8 +104,7 @@ def _distributed_percentiles(per_value: DataFrame, g: list[str], value_col: str,
     ordered = per_value.repartitionByRange(parts, *g, value_col).sortWithinPartitions(*g, value_col)
     schema = T.StructType(list(ordered.schema.fields) + [
         T.StructField("_pid", T.IntegerType()), T.StructField("_local_cum", T.LongType())])
-    local = ordered.mapInPandas(_local_running_counts(g), schema)
-    local = local.persist()
+    local = store_step(ordered.mapInPandas(_local_running_counts(g), schema), "running-counts")
 
     totals = local.groupBy("_pid", *g).agg(F.max("_local_cum").alias("_part_total"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalwise.functions import RIDER_TYPES, month_start
 from pedalwise.plans.marts import staged_inputs
+from pedalwise.sources.tables import store_step
 
 # Quantile sketch accuracy: rank error at most n / accuracy (here 0.01%).
 QUANTILE_ACCURACY = 10_000
@@ -55,7 +56,7 @@ def approx_distinct_od_pairs_monthly(trips: DataFrame) -> DataFrame:
 def approx_top_start_stations(trips: DataFrame) -> DataFrame:
     """Start stations with at least 1% of departures, with their share."""
     t = trips.filter(F.col("start_station_id").isNotNull())
-    per_station = t.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("n")).cache()
+    per_station = store_step(t.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("n")), "departures")
     # One number, the total of departures, is brought to the driver.
     total = per_station.agg(F.sum("n")).first()[0] or 0
     # With no departures there are no station rows and the share is unused.

@@ -25,7 +25,7 @@ from pedalwise.functions import (
 )
 from pedalwise.operators.joins import attach_holidays, attach_weather, bounded_broadcast
 from pedalwise.plans.staging import stage_holidays, stage_trips, stage_weather
-from pedalwise.sources.tables import publish_run, read_growing_table, read_table
+from pedalwise.sources.tables import publish_run, read_growing_table, read_table, store_step
 
 ENRICHED_COLUMNS = (
     "ride_id", "rideable_type", "member_casual", "started_at", "ended_at", "trip_duration_min",
@@ -180,16 +180,22 @@ def hourly_pattern_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return in_hour_order(publish_run(hourly_pattern(hourly_trip_counts(trips)), "hourly_pattern"))
 
 
+def stored_hourly_counts(trips: DataFrame) -> DataFrame:
+    """``hourly_trip_counts``, computed once and stored: the demand marts read
+    them both for the rides and for the hours whose weather counts."""
+    return store_step(hourly_trip_counts(trips), "hourly-counts")
+
+
 def daily_demand_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the daily mart from the stored raw tables."""
     trips, weather, holidays = staged_inputs(spark, source_dir)
-    return publish_run(daily_demand(hourly_trip_counts(trips), weather, holidays), "daily_demand")
+    return publish_run(daily_demand(stored_hourly_counts(trips), weather, holidays), "daily_demand")
 
 
 def daypart_demand_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the daypart mart from the stored raw tables."""
     trips, weather, _ = staged_inputs(spark, source_dir)
-    return publish_run(daypart_demand(hourly_trip_counts(trips), weather), "daypart_demand")
+    return publish_run(daypart_demand(stored_hourly_counts(trips), weather), "daypart_demand")
 
 
 def rider_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:

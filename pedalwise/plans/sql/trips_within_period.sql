@@ -1,5 +1,4 @@
 -- Staged trips starting in March 2025 (half-open period).
-SELECT ride_id, rideable_type, member_casual, started_at, ended_at, trip_duration_min,
-       start_station_id, end_station_id, trip_date, trip_hour, is_weekend
+SELECT *
 FROM stage_trips
 WHERE started_at >= TIMESTAMP '2025-03-01 00:00:00' AND started_at < TIMESTAMP '2025-04-01 00:00:00'

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalwise.functions import (
     clean_label,
@@ -29,8 +30,9 @@ from pedalwise.functions import (
 from pedalwise.operators.dedupe import ascending_nulls_last, keep_first
 from pedalwise.sources.schemas import TRIP_COLUMNS, WEATHER_READINGS
 from pedalwise.sources.tables import (
-    publish_run,
     ROW_ID_COLUMNS,
+    new_work_dir,
+    publish_run,
     read_growing_table,
     read_table,
     read_table_with_row_ids,
@@ -180,6 +182,23 @@ def within_period(trips: DataFrame, start: str | None = None, end: str | None =
     return trips
 
 
+def store_by_month(trips: DataFrame, path: str) -> DataFrame:
+    """Staged trips in one folder per start month (``start_month``, such as
+    ``2025-03``). Rows are dealt out by start time first, so that the files are
+    of even size and each holds a short stretch of time."""
+    (trips.withColumn("start_month", F.date_format("started_at", "yyyy-MM"))
+     .repartitionByRange("started_at").write.partitionBy("start_month").parquet(path))
+    schema = T.StructType([*trips.schema, T.StructField("start_month", T.StringType())])
+    return trips.sparkSession.read.schema(schema).parquet(path)
+
+
+def read_period(by_month: DataFrame, start: str, end: str) -> DataFrame:
+    """``within_period`` over trips stored by month; only the folders of the
+    months it touches are read."""
+    months = F.col("start_month").between(start[:7], end[:7])
+    return within_period(by_month.filter(months), start, end).drop("start_month")
+
+
 def classify_raw_trips(raw: DataFrame, row_id: Sequence[str] = ROW_ID_COLUMNS) -> DataFrame:
     """Every raw row with ``reason``: the first rule that removed it, or NULL
     for the row that becomes a staged trip.
@@ -286,11 +305,9 @@ PERIOD_END = "2025-04-01 00:00:00"
 
 def trips_within_period_job(spark: SparkSession, source_dir: str,
                             start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
-    """Staged trips of one month only."""
-    t = within_period(stage_trips(read_growing_table(spark, source_dir, "raw_trips")), start, end)
-    return t.select("ride_id", "rideable_type", "member_casual", "started_at", "ended_at",
-                    "trip_duration_min", "start_station_id", "end_station_id", "trip_date",
-                    "trip_hour", "is_weekend")
+    """Staged trips of one month only, out of a store that serves any month."""
+    trips = stage_trips(read_growing_table(spark, source_dir, "raw_trips"))
+    return read_period(store_by_month(trips, f"{new_work_dir(spark, 'staged-trips')}/by_month"), start, end)
 
 
 def rejected_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ empty a table. Parsing is JVM-side JSON handling (``from_json``,
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -29,8 +30,16 @@ WEATHER_TIMEOUT_S = 120
 # Country and timeout of the public-holiday requests.
 HOLIDAY_COUNTRY = "US"
 HOLIDAY_TIMEOUT_S = 60
-# How often a failed request is sent again.
+# How often a failed request is sent again, and the pause before each time.
 RETRIES = 3
+RETRY_PAUSE_S = 120
+
+# What is recorded of every attempt at a request.
+ATTEMPT_SCHEMA = T.StructType([
+    T.StructField("attempt_no", T.IntegerType()), T.StructField("waited_s", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampNTZType()), T.StructField("status_code", T.IntegerType()),
+    T.StructField("body", T.StringType()), T.StructField("fault", T.StringType()),
+    T.StructField("succeeded", T.BooleanType())])
 
 # Hourly arrays of a weather response, in row order.
 WEATHER_ARRAYS = ("time",) + WEATHER_READINGS
@@ -135,45 +144,59 @@ def _json(body: str):
         return None
 
 
-def fetch_payloads(requests: DataFrame, url_of: Callable[[pd.Series], str],
+def fetch_attempts(requests: DataFrame, url_of: Callable[[pd.Series], str],
                    transport: Transport = urllib_transport,
                    is_good: Callable[[int, str], bool] = lambda status, body: status < 400,
-                   retries: int = RETRIES) -> DataFrame:
-    """Request rows plus ``requested_at``, ``status_code`` and ``body``.
-
-    Requests are sent from executors (one Arrow batch of request rows per
-    task), with each row's own ``timeout_s``. An answer that is not good, or
-    none, is asked for again up to ``retries`` times; then the job fails, so
-    nothing downstream replaces a stored table with a bad answer.
-    Store the result (``write``) before parsing it.
+                   retries: int = RETRIES, pause_s: int = RETRY_PAUSE_S,
+                   sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """One row per attempt at a request: its columns plus ``attempt_no`` (from
+    1), ``waited_s`` since the first attempt, ``requested_at``, ``status_code``
+    and ``body`` (null without an answer), ``fault`` and ``succeeded``.
+
+    Requests are sent from executors, each with its own ``timeout_s``. An answer
+    that is not good, or none, is asked for again up to ``retries`` times, each
+    time after a pause, so that a short outage of the service passes. ``sleep``
+    does the waiting. Store the result before using it: a plan that runs again
+    sends its requests again.
     """
-    out_schema = T.StructType(list(requests.schema.fields) + [
-        T.StructField("requested_at", T.TimestampNTZType()),
-        T.StructField("status_code", T.IntegerType()),
-        T.StructField("body", T.StringType())])
-
-    def ask(req: pd.Series) -> tuple[pd.Timestamp, int, str]:
-        url, fault = url_of(req), ""
-        for _ in range(retries + 1):
-            at = pd.Timestamp.now()
+    out_schema = T.StructType(list(requests.schema.fields) + ATTEMPT_SCHEMA.fields)
+
+    def attempts(request: pd.Series) -> Iterator[tuple]:
+        url = url_of(request)
+        for number in range(retries + 1):
+            if number:
+                sleep(pause_s)
+            at, code, body, fault = pd.Timestamp.now(), None, None, None
             try:
-                code, body = transport(url, float(req["timeout_s"]))
+                code, body = transport(url, float(request["timeout_s"]))
             except OSError as e:
                 fault = str(e)
-                continue
-            if is_good(code, body):
-                return at, code, body
-            fault = f"HTTP {code}"
-        raise FetchError(f"no good answer ({fault}) after {retries} retries: {url}")
+            good = code is not None and is_good(code, body)
+            if not good:
+                fault = f"{fault or f'HTTP {code}'}: {url}"
+            yield (*request, number + 1, number * pause_s, at, code, body, fault, good)
+            if good:
+                return
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            stamps, codes, bodies = zip(*(ask(req) for _, req in pdf.iterrows()))
-            yield pdf.assign(requested_at=stamps, status_code=codes, body=bodies)
+        for batch in batches:
+            for _, request in batch.iterrows():
+                rows = pd.DataFrame(list(attempts(request)), columns=out_schema.names)
+                yield rows.astype({"status_code": "Int32"})
 
     return requests.mapInPandas(run, out_schema)
 
 
+def good_answers(attempts: DataFrame) -> DataFrame:
+    """The successful attempt of every request. Fails, when it runs, if a
+    request has none, so that nothing replaces a stored table with less."""
+    request = [c for c in attempts.columns if c not in ATTEMPT_SCHEMA.names]
+    last = attempts.groupBy(*request).agg(F.max_by(F.struct(*ATTEMPT_SCHEMA.names), "attempt_no").alias("a"))
+    error = F.raise_error(F.concat(F.lit("no good answer after "), F.col("a.attempt_no") - 1, F.lit(" retries: "), F.col("a.fault")))
+    status = F.when(F.col("a.succeeded"), F.col("a.status_code")).otherwise(error.cast("int"))
+    return last.select(*request, "a.requested_at", status.alias("status_code"), "a.body")
+
+
 # ------------------------------------------------------------- weather
 
 def good_weather_payloads(payloads: DataFrame) -> DataFrame:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.plans.staging import stage_holidays
 from pedalwise.sources import context
-from pedalwise.sources.landing import split_lines, split_trip_lines
+from pedalwise.sources.landing import data_lines, split_lines, split_trip_lines
 from pedalwise.sources.schemas import WEATHER_READINGS
-from pedalwise.sources.tables import new_work_dir, publish, publish_run, read_growing_table, read_table
+from pedalwise.sources.tables import (
+    name_table,
+    new_folder,
+    new_work_dir,
+    publish,
+    publish_run,
+    read_growing_table,
+    read_table,
+)
 
 # Folder and columns, by position, of the CSV files behind each context table.
 CONTEXT_FILES = {
@@ -22,21 +28,6 @@ CONTEXT_FILES = {
 }
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the stored table read back.
-
-    Computing before replacing: the write runs the whole plan first, and
-    readers of the returned frame see only the committed files.
-    """
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Empty-and-reload of a raw table, so that re-runs never duplicate."""
-    return write_table(df, path, "overwrite")
-
-
 def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per raw table, repeats and NULL rows included."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -70,46 +61,50 @@ def export_holidays_csv(holidays: DataFrame, path: str) -> DataFrame:
 
 # ----------------------------------------------------------------- jobs
 
-def _load_lines(parsed: DataFrame, store: Callable[[DataFrame], DataFrame], report_path: str) -> DataFrame:
-    """Parse once, store the well-formed rows and, at ``report_path``, a load
-    report per file (data lines, loaded rows, skipped malformed lines);
-    return the stored rows."""
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = store(parsed.filter("well_formed").drop("well_formed"))
-    write_table(parsed.groupBy("source_file").agg(
+def load_lines(parsed: DataFrame, name: str, base_dir: str) -> DataFrame:
+    """Publish split lines as the raw table ``name`` and return its rows.
+
+    Lines are parsed and written once, well-formed ones in a folder of their
+    own, which becomes the raw table. The load report ``<name>_load_report``
+    tells per file the data lines, loaded rows and skipped malformed lines.
+    """
+    spark, path = parsed.sparkSession, new_folder(f"{base_dir.rstrip('/')}/{name}")
+    parsed.write.partitionBy("well_formed").parquet(path)
+    stored = spark.read.schema(parsed.schema).parquet(path)
+    publish(stored.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("well_formed")).alias("loaded_rows"),
-        F.count_if(~F.col("well_formed")).alias("malformed_lines")), report_path)
-    parsed.unpersist()
-    return rows
+        F.count_if(~F.col("well_formed")).alias("malformed_lines")), f"{name}_load_report", base_dir)
+    return name_table(spark, name, f"{path}/well_formed=true", parsed.drop("well_formed").schema)
 
 
 def load_trip_lines(lines: DataFrame, target_dir: str) -> DataFrame:
-    """Write landed trip lines as the raw trip table with a load report
-    beside it; return the raw trip table read back."""
-    base = target_dir.rstrip("/")
-    return _load_lines(split_trip_lines(lines), lambda rows: write_table(rows, f"{base}/raw_trips"),
-                       f"{base}/load_report")
+    """Publish landed trip lines as the raw trip table with its load report."""
+    return load_lines(split_trip_lines(lines), "raw_trips", target_dir)
+
+
+def context_rows(lines: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Split data lines of weather or holiday files as rows of the raw table
+    ``name``. Weather counts as ingested when its file landed (``landed_at``)."""
+    _, columns = CONTEXT_FILES[name]
+    parsed = split_lines(lines, columns, [*keep, "landed_at"]).withColumnRenamed("landed_at", "_ingested_at")
+    return parsed if name == "raw_weather" else parsed.drop("_ingested_at")
 
 
 def load_context_lines(lines: DataFrame, target_dir: str) -> DataFrame:
     """First set-up of the weather and holiday tables from their CSV files.
 
     ``lines``: ``file_name``, ``landed_at``, ``line_no`` and ``line``. Both raw
-    tables are replaced; files outside the two folders are ignored. Weather
-    rows count as ingested when their file landed. Returns one row per loaded
-    line with its values as ``fields``.
+    tables are replaced; files outside the two folders are ignored. Returns one
+    row per loaded line with its values as ``fields``.
     """
-    base, loaded = target_dir.rstrip("/"), []
+    loaded = []
     for name, (folder, columns) in CONTEXT_FILES.items():
-        own = lines.where(F.col("file_name").startswith(folder))
-        parsed = split_lines(own, columns, ["landed_at"]).withColumnRenamed("landed_at", "_ingested_at")
-        if name == "raw_holidays":
-            parsed = parsed.withColumn("_ingested_at", F.lit(None).cast("timestamp_ntz"))
-        rows = _load_lines(parsed, partial(publish, name=name, base_dir=base), f"{base}/{name}_load_report")
+        own = data_lines(lines.where(F.col("file_name").startswith(folder)))
+        rows = load_lines(context_rows(own, name, ["line_no"]), name, target_dir)
+        stamp = F.col("_ingested_at") if "_ingested_at" in rows.columns else F.lit(None)
         loaded.append(rows.select(F.lit(name).alias("raw_table"), "source_file", "line_no",
-                                  F.array(*columns).alias("fields"),
-                                  F.col("_ingested_at").cast("timestamp_ntz").alias("_ingested_at")))
+                                  F.array(*columns).alias("fields"), stamp.cast("timestamp_ntz").alias("_ingested_at")))
     return loaded[0].unionByName(loaded[1])
 
 
@@ -153,9 +148,7 @@ def ingest_holiday_payloads_job(spark: SparkSession, source_dir: str) -> DataFra
     responses. A year without a good one fails while the rows are computed,
     before the table's name moves to them."""
     span = trip_span_job(spark, source_dir)
-    holidays = context.holidays_for_span(read_table(spark, source_dir, "holiday_payloads"), span)
-    stored = write_table(holidays, f"{new_work_dir(spark, 'incoming')}/raw_holidays")
-    return publish_run(stored, "raw_holidays")
+    return publish_run(context.holidays_for_span(read_table(spark, source_dir, "holiday_payloads"), span), "raw_holidays")
 
 
 def raw_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Columns that identify a raw row by its place in storage: the file and the
 # row's index inside it. Both are stable across re-reads and task retries.
@@ -78,20 +79,61 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def store(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new folder below ``folder`` and return the stored rows.
+    What earlier runs stored there stays as it is."""
+    path = new_folder(folder)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def store_step(df: DataFrame, purpose: str) -> DataFrame:
+    """Store an intermediate result that several later steps read."""
+    return store(df, new_work_dir(df.sparkSession, purpose))
+
+
+def new_folder(parent: str) -> str:
+    """A path below ``parent`` that no other run uses."""
+    return f"{parent.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+
+
+def name_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
+    """Let the catalog table ``name`` stand for the Parquet files in ``path``.
+
+    Only the catalog changes. A table of this name whose columns differ is
+    renamed and kept.
+    """
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == [(f.name, f.dataType.simpleString()) for f in schema]:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        return spark.table(name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_until_{uuid.uuid4().hex[:12]}")
+    return spark.catalog.createTable(name, path, "parquet", schema)
+
+
 def publish(df: DataFrame, name: str, base_dir: str) -> DataFrame:
     """Store a dataset as the catalog table ``name``, with its files below
-    ``base_dir/name``, and return the stored table. Other sessions of the
-    catalog read it with ``spark.table(name)``."""
-    spark = df.sparkSession
-    path = f"{base_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
-    return spark.read.parquet(path)
+    ``base_dir/name``, and return the stored rows. Other sessions of the
+    catalog read it with ``spark.table(name)``.
+
+    All files are written before the name moves to them. Until then, and if the
+    write fails, the name keeps the rows it had.
+    """
+    path = new_folder(f"{base_dir.rstrip('/')}/{name}")
+    df.write.parquet(path)
+    return name_table(df.sparkSession, name, path, df.schema)
 
 
 def publish_run(df: DataFrame, name: str) -> DataFrame:
-    """``publish`` into a fresh folder: readers of an earlier run's table keep
-    their files while the name moves on to the new ones."""
-    return publish(df, name, new_work_dir(df.sparkSession, "datasets"))
+    """``publish`` into the shared work folder."""
+    return publish(df, name, f"{shared_dir(df.sparkSession)}/pedalwise/datasets")
+
+
+def rewrite_folders(rows: DataFrame, path: str, by: str) -> None:
+    """Rewrite the folders of the ``by`` values in ``rows``, and no others, of a
+    table stored in one folder per value of ``by``."""
+    (rows.repartition(by).write.partitionBy(by).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -29,6 +29,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="module", autouse=True)
+def no_cache_left(spark):
+    """What the tests of a module cache is not seen in the plans of others."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -19,7 +19,7 @@ def rows(df):
 def test_upsert_equals_rebuild_after_every_merge(spark, odd_dir):
     raw = read_table(spark, odd_dir, "raw_trips")
     loads = incremental.trip_loads(raw)
-    store = incremental.StagedTripStore(spark, new_work_dir(spark, "test-upsert"), snapshot_every=2)
+    store = incremental.StagedTripStore(spark, new_work_dir(spark, "test-upsert") + "/rides", folders=3)
     seen = None
     for load in loads[:4]:
         seen = load if seen is None else seen.unionByName(load)
@@ -34,12 +34,12 @@ def test_weather_merge_equals_staging_in_any_rounds(spark, odd_dir):
     raw = read_table(spark, odd_dir, "raw_weather")
     want = rows(staging.stage_weather(raw))
     by_round = incremental.merge_weather_readings(
-        spark, incremental.ingestion_rounds(raw), new_work_dir(spark, "test-weather"))
+        spark, incremental.ingestion_rounds(raw), new_work_dir(spark, "test-weather") + "/w")
     assert rows(by_round) == want
-    store = incremental.WeatherStore(spark, new_work_dir(spark, "test-weather"))
+    store = incremental.WeatherStore(spark, new_work_dir(spark, "test-weather") + "/w")
     rounds = incremental.ingestion_rounds(raw)
-    for i in reversed(range(0, len(rounds), 40)):
-        store.merge(reduce(DataFrame.unionByName, rounds[i:i + 40]))
+    for i in reversed(range(0, len(rounds), 2)):
+        store.merge(reduce(DataFrame.unionByName, rounds[i:i + 2]))
     store.merge(rounds[0])
     assert rows(store.staged()) == want
 

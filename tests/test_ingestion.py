@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from pedalwise.plans.pipeline import files_to_marts
+from pedalwise.plans import pipeline
 from pedalwise.sources import context
 from pedalwise.sources.landing import line_quality, parse_trip_lines, read_trip_csv_files
 from pedalwise.sources.loads import export_holidays_csv, load_context_lines, load_trip_lines
-from pedalwise.sources.tables import new_work_dir
+from pedalwise.sources.tables import new_work_dir, publish
+from pedalwise.streaming import csv_load
 
 HEADER = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,"
           "end_station_name,end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual")
@@ -139,7 +142,12 @@ def test_holidays_fail_when_a_year_has_no_good_payload(spark):
         out.collect()
 
 
-def test_fetch_payloads_uses_transport_and_fails_on_http_error(spark):
+def fetch(reqs, transport, **options):
+    return context.fetch_attempts(reqs, lambda r: context.holiday_url("http://h", r), transport,
+                                  context.is_holiday_answer, sleep=lambda seconds: None, **options)
+
+
+def test_every_request_gets_a_good_answer_or_the_fetch_fails(spark):
     reqs = context.holiday_requests(span(spark, "2021-12-30", "2022-01-02"))
 
     def ok(url, timeout):
@@ -148,11 +156,10 @@ def test_fetch_payloads_uses_transport_and_fails_on_http_error(spark):
     def failing(url, timeout):
         return (503, "down") if "2022" in url else (200, "[]")
 
-    got = context.fetch_payloads(reqs, lambda r: context.holiday_url("http://h", r), ok)
-    assert sorted(r.status_code for r in got.collect()) == [200, 200]
-    bad = context.fetch_payloads(reqs, lambda r: context.holiday_url("http://h", r), failing)
-    with pytest.raises(Exception, match="HTTP 503"):
-        bad.collect()
+    got = context.good_answers(fetch(reqs, ok))
+    assert sorted((r.year, r.status_code) for r in got.collect()) == [(2021, 200), (2022, 200)]
+    with pytest.raises(Exception, match="after 3 retries: HTTP 503"):
+        context.good_answers(fetch(reqs, failing)).collect()
 
 
 class FailsFirst:
@@ -168,15 +175,19 @@ class FailsFirst:
         return (200, "{}") if self.left > 0 else (200, self.body)
 
 
-def test_fetch_asks_again_three_times(spark):
+def test_retries_pause_on_a_replaceable_clock(spark, tmp_path):
     reqs = context.holiday_requests(span(spark, "2022-01-01", "2022-01-02"))
 
-    def fetch(times):
-        return context.fetch_payloads(reqs, lambda r: "http://h", FailsFirst(times, "[]"), context.is_holiday_answer)
+    def sleep(seconds):
+        with open(tmp_path / "slept", "a") as log:
+            log.write(f"{seconds}\n")
 
-    assert [r.body for r in fetch(3).collect()] == ["[]"]
-    with pytest.raises(Exception, match="after 3 retries"):
-        fetch(4).collect()
+    attempts = context.fetch_attempts(reqs, lambda r: "http://h", FailsFirst(3, "[]"), context.is_holiday_answer, sleep=sleep)
+    assert [(r.attempt_no, r.waited_s, r.succeeded, r.body) for r in attempts.collect()] == [
+        (1, 0, False, "{}"), (2, 120, False, "{}"), (3, 240, False, None), (4, 360, True, "[]")]
+    assert (tmp_path / "slept").read_text().split() == ["120"] * 3
+    with pytest.raises(Exception, match="after 3 retries: made up"):
+        context.good_answers(fetch(reqs, FailsFirst(4, "[]"))).collect()
 
 
 def test_context_files_fill_both_tables(spark):
@@ -197,7 +208,7 @@ def test_context_files_fill_both_tables(spark):
             ("raw_holidays", 2): (["2025-01-01", 'New, "Year"'], None),
             ("raw_holidays", 3): (["2025-01-02", 'a"' * 20_000], None)}
         assert spark.table("raw_weather").count() == 2
-        assert spark.read.parquet(f"{target}/raw_weather_load_report").first().malformed_lines == 3
+        assert spark.table("raw_weather_load_report").first().malformed_lines == 3
 
 
 def test_export_holidays_csv_round_trip(spark):
@@ -212,21 +223,57 @@ def test_export_holidays_csv_round_trip(spark):
     assert sum(1 for r in text if r.value.startswith("holiday_date")) == 1
 
 
-def test_csv_folder_reader_skips_malformed_rows_under_count(spark):
-    folder = new_work_dir(spark, "test-csv")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    good = "A,classic_bike,2025-01-01 10:00:00,2025-01-01 10:10:00,\"S, 1\",1,E,2,1,2,3,4,member"
-    body = "\n".join([HEADER, good, "B,classic_bike,x", good.replace("A,", "C,", 1) + ",extra",
-                      "D,classic_bike,a,b,,\\N,\"\",f,g,h,i,j,casual"])
-    with open(f"{local}/trips_2025_01.csv", "w") as fh:
-        fh.write(body + "\n")
-    df = read_trip_csv_files(spark, folder)
-    rows = sorted(df.collect(), key=lambda r: r.ride_id)
-    assert [r.ride_id for r in rows] == ["A", "D"]
-    assert df.count() == 2
-    assert rows[0].start_station_name == "S, 1"
-    assert rows[1].start_station_name is None and rows[1].start_station_id is None
-    assert rows[1].end_station_name == ""
+def write_file(folder, name, lines, newline="\n"):
+    with open(f"{folder.removeprefix('file:')}/{name}", "w", newline="") as file:
+        file.write(newline.join(lines) + newline)
+
+
+def test_files_and_landed_lines_follow_the_same_rules(spark):
+    """The lines are made up for the test."""
+    rest = ",".join("bcdefghijkl")
+    lines = [f"A,{rest},member", f'"B, 1",{rest},"say ""hi"""', "C,too,few", f"D,{rest},extra,one", "", f'E,{rest},"casual',
+             f'F,{rest}," padded "', f"G,{rest},\\N", f"H,,,{rest[4:]},", f'I,"",{rest[2:]},5" Pipe', f"J,{rest},back\\slash",
+             f"  K ,{rest}, x ", f"L,{rest},\uffff", HEADER, f'"M"x,{rest},y', "N" * 30_000 + f",{rest},é🚲", f'O,{rest},"a"b"']
+    for newline in ("\n", "\r\n"):
+        folder = new_work_dir(spark, "test-csv")
+        write_file(folder, "trips.csv", [HEADER, *lines], newline)
+        from_file = read_trip_csv_files(spark, folder)
+        want = parse_trip_lines(lines_df(spark, lines)).drop("source_file", "line_no").collect()
+        assert sorted(from_file.drop("source_file").collect()) == sorted(want)
+        assert from_file.count() == len(want) > 5
+
+
+def test_new_csv_files_load_once(spark):
+    work = new_work_dir(spark, "test-new-files")
+    folder = new_work_dir(spark, "test-new-files")
+    line = "{},classic_bike,2025-01-01 10:00:00,2025-01-01 10:10:00,S,1,E,2,1,2,3,4,casual"
+
+    def load(run):
+        csv_load.load_new_csv_files(spark, folder, f"{work}/trips", f"{work}/state", run)
+        return sorted(r.ride_id for r in csv_load.loaded_trips(spark, f"{work}/trips").collect())
+
+    assert load("none") == []
+    write_file(folder, "a.csv", [HEADER, line.format("A"), "broken"])
+    write_file(folder, "header only.csv", [HEADER])
+    assert load("first") == load("again") == ["A"]
+    write_file(folder, "a.csv", [HEADER, line.format("CHANGED")])
+    write_file(folder, "b%20.csv", [HEADER, line.format("B")])
+    assert load("second") == ["A", "B"]
+    assert sorted(r.run for r in csv_load.loaded_files(spark, f"{work}/trips").collect()) == ["first", "first", "second"]
+    assert csv_load.loaded_lines(spark, f"{work}/trips").filter("not well_formed").count() == 1
+
+
+def test_a_failed_write_keeps_the_published_table(spark):
+    work = new_work_dir(spark, "test-publish")
+    assert publish(spark.range(3), "made_up_table", work).count() == 3
+    broken = spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("made up")).cast("long")))
+    with pytest.raises(Exception, match="made up"):
+        publish(broken, "made_up_table", work)
+    assert spark.table("made_up_table").count() == spark.newSession().table("made_up_table").count() == 3
+    publish(spark.range(5), "made_up_table", work)
+    assert spark.newSession().table("made_up_table").count() == 5
+    publish(spark.range(2).selectExpr("id", "'x' AS other"), "made_up_table", work)
+    assert spark.table("made_up_table").columns == ["id", "other"]
 
 
 def test_load_writes_rows_and_counts_malformed_lines(spark):
@@ -234,25 +281,68 @@ def test_load_writes_rows_and_counts_malformed_lines(spark):
     target = new_work_dir(spark, "test-load")
     raw = load_trip_lines(lines_df(spark, [good, "broken,line", ""]), target)
     assert raw.count() == 1
-    report = spark.read.parquet(f"{target}/load_report").first()
+    report = spark.table("raw_trips_load_report").first()
     assert (report.data_lines, report.loaded_rows, report.malformed_lines) == (3, 1, 2)
 
 
+TRIP = "{},classic_bike,2025-01-0{} 10:00:00,2025-01-0{} 10:10:00,S,1,E,2,41.9,-87.6,41.9,-87.6,member"
+
+
+def answer(url, timeout):
+    """Made-up answers of both services."""
+    if "/2025/US" in url:
+        return 200, '[{"date": "2025-01-01", "name": "New Year"}]'
+    return 200, ('{"hourly": {"time": ["2025-01-01T10:00"], "temperature_2m": [3.5], "precipitation": [0.0], '
+                 '"wind_speed_10m": [9.0], "apparent_temperature": [1.0]}}')
+
+
+def no_answer(url, timeout):
+    raise ConnectionError("made up")
+
+
+SERVICES = {"weather_service": "http://w", "holiday_service": "http://h", "sleep": lambda seconds: None}
+
+
 def test_one_run_from_csv_files_to_marts(spark):
-    """Trips and answers are made up for the test."""
     folder = new_work_dir(spark, "test-files")
-    trips = ["A,classic_bike,2025-01-01 10:00:00,2025-01-01 10:10:00,S,1,E,2,41.9,-87.6,41.9,-87.6,member",
-             "B,classic_bike,2025-01-01 11:00:00,2025-01-01 11:10:00,S,1,E,2,41.9,-87.6,41.9,-87.6,member"]
-    with open(f"{folder.removeprefix('file:')}/trips.csv", "w") as fh:
-        fh.write("\n".join([HEADER, *trips]) + "\n")
-
-    def answer(url, timeout):
-        if "/2025/US" in url:
-            return 200, '[{"date": "2025-01-01", "name": "New Year"}]'
-        return 200, ('{"hourly": {"time": ["2025-01-01T10:00"], "temperature_2m": [3.5], "precipitation": [0.0], '
-                     '"wind_speed_10m": [9.0], "apparent_temperature": [1.0]}}')
-
-    report = files_to_marts(spark, folder, new_work_dir(spark, "test-marts"), "http://w", "http://h", answer)
+    write_file(folder, "trips.csv", [HEADER, TRIP.format("A", 1, 1), TRIP.format("B", 1, 1)])
+    report = pipeline.files_to_marts(spark, folder, new_work_dir(spark, "test-marts"), transport=answer, **SERVICES)
     assert report.count() == 18 and all(r.passed for r in report.collect())
     day = spark.newSession().table("daily_demand").first()
     assert (day.rides, day.avg_temp_c, day.is_holiday) == (2, 3.5, True)
+
+
+def test_runs_over_a_growing_folder(spark):
+    folder, store = (new_work_dir(spark, "test-deliveries") for _ in range(2))
+
+    def run(day, transport=answer):
+        history = pipeline.load_deliveries(spark, folder, store, dt.date(2025, 2, day), transport=transport, **SERVICES)
+        return [tuple(r)[:7] for r in sorted(history.collect(), key=lambda r: r.run_date)]
+
+    write_file(folder, "a.csv", [HEADER, "A,classic_bike,no time" + "," * 10, "broken"])
+    first = (1, 1, None, None, 0, 0, 0)
+    assert run(1, no_answer) == [first]
+    write_file(folder, "b.csv", [HEADER, TRIP.format("B", 1, 1), TRIP.format("C", 2, 2)])
+    new_year, next_day = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    second = (1, 2, new_year, next_day, 2, 1, 1)
+    assert run(2) == run(2) == [first, second]
+    write_file(folder, "c.csv", [HEADER, TRIP.format("D", 2, 2)])
+    with pytest.raises(context.FetchError, match="made up"):
+        run(3, no_answer)
+    assert spark.table("daily_demand").agg(F.sum("rides")).first()[0] == 2  # the old marts stay readable
+    assert run(3)[-1] == (1, 1, new_year, next_day, 3, 1, 1)
+
+
+def test_first_set_up_from_three_folders(spark):
+    trips, weather, holidays = (new_work_dir(spark, "test-folders") for _ in range(3))
+    write_file(trips, "a.csv", [HEADER, TRIP.format("A", 1, 1), "broken"])
+    write_file(holidays, "h.csv", ["holiday_date,holiday_name", "2025-01-01,New Year"])
+    for name, degrees, changed in (("new.csv", 2, 2_000_000_000), ("old.csv", 30, 1_000_000_000)):
+        write_file(weather, name, ["h", f"2025-01-01T10:00,{degrees},0,1,1"])
+        os.utime(f"{weather.removeprefix('file:')}/{name}", (changed, changed))
+    for _ in range(2):
+        report = pipeline.folders_to_marts(spark, trips, weather, holidays, new_work_dir(spark, "test-marts"))
+        assert all(r.passed for r in report.collect())
+        assert {r.table_name: r.rows for r in spark.table("raw_row_counts").collect()} == {
+            "raw_trips": 1, "raw_weather": 2, "raw_holidays": 1}
+        assert [(r.rides, r.avg_temp_c) for r in spark.newSession().table("daypart_demand").collect()] == [(1, 2.0)]

@@ -28,10 +28,10 @@ def test_long_quoted_field_and_stray_quote_load(spark):
 
 def test_store_reopened_between_merges_equals_rebuild(spark, odd_dir):
     raw = read_table(spark, odd_dir, "raw_trips")
-    path, seen = new_work_dir(spark, "test-reopen"), None
+    path, seen = new_work_dir(spark, "test-reopen") + "/rides", None
     for load in incremental.trip_loads(raw)[:3]:
         seen = load if seen is None else seen.unionByName(load)
-        got = incremental.StagedTripStore(spark, path, snapshot_every=2).merge(load)
+        got = incremental.StagedTripStore(spark, path).merge(load)
         want = staging.stage_trips(seen).select(*incremental.UPSERT_TRIP_COLUMNS)
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
@@ -39,7 +39,7 @@ def test_store_reopened_between_merges_equals_rebuild(spark, odd_dir):
 def test_weather_store_keeps_hours_when_reopened(spark):
     schema = ("weather_time string, temperature_2m string, precipitation string, wind_speed_10m string, "
               "apparent_temperature string, _ingested_at timestamp_ntz")
-    path = new_work_dir(spark, "test-weather-reopen")
+    path = new_work_dir(spark, "test-weather-reopen") + "/w"
     for hour in ("2025-01-01T00:00", "2025-01-01T01:00"):
         rows = spark.createDataFrame([(hour, "1", "0", "2", "1", None)], schema)
         incremental.WeatherStore(spark, path).merge(rows)
