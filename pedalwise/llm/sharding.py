@@ -37,15 +37,23 @@ def _split(cells: DataFrame, depth: int, limit: int) -> DataFrame:
     return cells.select("cell").join(found, "cell", "left").select("cell", F.col("s.prefix").alias("shard"))
 
 
-def assign_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """``rows`` with a column ``shard``, the bit prefix of its shard.
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores added until no column is called so."""
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name
 
-    ``size`` names a column of byte counts (null: 0). The rows of a shard add
+
+def assign_shards(rows: DataFrame, key: str, size: F.Column | str, limit: int = SHARD_BYTES) -> DataFrame:
+    """``rows`` with a last column ``shard``, the bit prefix of its shard. If the
+    rows have a column of this name, the new one is called ``shard_``.
+
+    ``size`` is the number of bytes of a row (null: 0). The rows of a shard add
     up to at most ``limit`` bytes. A row that is larger by itself gets a shard
     of its own. One shard with the empty prefix holds everything if it fits.
     """
     names = [F.col(f"`{c}`") for c in rows.columns]
-    packed = rows.select(F.struct(*names).alias("row"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("bytes"),
+    packed = rows.select(F.struct(*names).alias("row"), F.coalesce(F.col(size) if isinstance(size, str) else size, F.lit(0)).cast("long").alias("bytes"),
                          F.concat(_bits(key), _bits(*names), _bits(F.monotonically_increasing_id())).alias("bits"))
     packed = materialize(packed, "rows-to-shard")  # also fixes the place of each row
     done = packed.where(F.col("bytes") > limit).select("row", F.col("bits").alias("shard"))
@@ -58,19 +66,19 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES
         found = open_.withColumn("cell", cell).join(directory, "cell")
         done = done.union(found.where("shard is not null").select("row", "shard"))
         if directory.where("shard is null").isEmpty():
-            return done.select("row.*", "shard")
+            return done.select("row.*", F.col("shard").alias(free_name("shard", rows.columns)))
         open_, depth = found.where("shard is null").select("row", "bytes", "bits"), depth + STEP
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
     """Write ``docs`` as Parquet, one folder ``shard=<prefix>`` per shard, and
-    return the stored rows with their ``shard``. ``limit`` counts bytes of text."""
-    sized = docs.withColumn("shard_bytes", F.octet_length("text"))
-    (assign_shards(sized, "doc_id", "shard_bytes", limit).drop("shard_bytes")
-     .repartition("shard").write.partitionBy("shard").parquet(path))
+    return the stored rows with their shard as ``assign_shards`` does. ``limit``
+    counts bytes of text."""
+    shard = free_name("shard", docs.columns)
+    assign_shards(docs, "doc_id", F.octet_length("text"), limit).repartition(shard).write.partitionBy(shard).parquet(path)
     # The declared type keeps leading zeros; an empty prefix is stored as null.
-    stored = docs.sparkSession.read.schema(T.StructType([*docs.schema.fields, T.StructField("shard", T.StringType())]))
-    return stored.parquet(path).withColumn("shard", F.coalesce("shard", F.lit("")))
+    stored = docs.sparkSession.read.schema(T.StructType([*docs.schema.fields, T.StructField(shard, T.StringType())]))
+    return stored.parquet(path).withColumn(shard, F.coalesce(shard, F.lit("")))
 
 
 def shards_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,17 +79,16 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, w
             for q in asking:
                 total[q, at] += part[q, term] * posted
         own = query_ids[begin:begin + len(part), None] == ids[None, :]
-        # Unique keys: the higher score, then the smaller id.
-        key = total * n + np.arange(n - 1, -1, -1)
-        key[own] = np.iinfo(np.int64).min
+        total[own] = np.iinfo(np.int64).min
         take = min(k, n)
-        best = np.argpartition(key, n - take, axis=1)[:, n - take:]
-        row = np.repeat(np.arange(len(part)), take)
-        best = best.ravel()
-        valid = ~own[row, best]
-        rows.append(row[valid] + begin)
-        found.append(ids[best[valid]])
-        scores.append(total[row[valid], best[valid]])
+        last = np.partition(total, n - take, axis=1)[:, n - take, None]
+        # All above the last score taken, then the smallest ids that have it.
+        above, level = total > last, total == last
+        room = take - np.count_nonzero(above, axis=1)[:, None]
+        row, best = np.nonzero((above | level & (np.cumsum(level, axis=1) <= room)) & ~own)
+        rows.append(row + begin)
+        found.append(ids[best])
+        scores.append(total[row, best])
     return np.concatenate(rows), np.concatenate(found), np.concatenate(scores)
 
 

@@ -169,9 +169,25 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
         assert abs(r.taken - r.target) <= r.most
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
+    assert mixed.select(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0] == report.agg(F.sum("taken")).first()[0]
     assert mixing.mix_report(empty(spark)).count() == 0
 
 
+def test_repeats_of_a_row_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(1, "five words in this text", "a")] * 1000 + [(2, "w " * 2000, "b")])
+    taken = {(r.source_size, r.target): r.taken for r in mixing.mix_report(docs).groupBy("source_size", "target").agg(
+        F.sum("taken").alias("taken")).collect()}
+    assert all(abs(words - target) <= max(5, 2000 * (size == 2000)) for (size, target), words in taken.items())
+    assert mixing.mix_report(docs).count() == 1001
+
+
+def test_chances_differ_by_length_and_meet_the_target():
+    words = {1: 500, 4: 2000, 9: 7000}
+    chances = mixing.inclusion_chances(words, 3000)
+    assert chances[1] < chances[4] < chances[9] < 1
+    assert sum(words[d] * chances[d] for d in words) == pytest.approx(3000)
+
+
 def test_byte_pairs_equal_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), bpe.VOCABULARY_FILE)
@@ -232,6 +248,21 @@ def test_shards_fit_their_limit_even_for_one_key(spark):
     assert sharding.assign_shards(rows.limit(0), "doc_id", "n_bytes", 1000).count() == 0
 
 
+def test_shards_leave_columns_of_their_name_alone(spark):
+    docs = spark.createDataFrame([(1, "a", "mine", 7), (2, "b", "too", 8)], "doc_id long, text string, shard string, shard_bytes int")
+    stored = sharding.write_shards(docs, f"{new_work_dir(spark, 'test-shards')}/out", 1)
+    assert stored.columns == [*docs.columns, "shard_"]
+    assert sorted(stored.select(*docs.columns).collect()) == docs.collect()
+    assert stored.select("shard_").distinct().count() == 2
+
+
+def test_scores_of_any_size_keep_their_order(spark):
+    big = float(1 << 20)  # scores near 2 ** 60
+    rows = [(100, [big]), (1, [big]), (2, [big - 1]), (3, [big]), (4, [-big])]
+    got = topk.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 100, k=3)
+    assert [r.vec_id for r in got.orderBy("rank").collect()] == [1, 3, 2]
+
+
 def test_written_shards_hold_every_document(spark, small_dir):
     docs = documents(spark, sample())
     for limit in (1000, 1 << 20):
