@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pedalwise.llm.storage import materialize, read_documents
+from pedalwise.llm.storage import materialize, read_documents, small_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET_SHARE = 1.5
@@ -115,7 +115,7 @@ def _rank(draw: F.Column, chance: F.Column) -> F.Column:
 def _planned(spark: SparkSession, rows: DataFrame, plans: list[SourcePlan]) -> DataFrame:
     """Rows with the plan of their source and length. Plans are a few dozen short
     rows per source."""
-    table = spark.createDataFrame([row for p in plans for row in p.rows()], PLAN_SCHEMA)
+    table = small_table(spark, [row for p in plans for row in p.rows()], PLAN_SCHEMA)
     return rows.join(F.broadcast(table), rows["source"].eqNullSafe(table["plan_source"])
                      & (rows["doublings"] == table["plan_doublings"]))
 
@@ -132,8 +132,8 @@ def _find_cuts(spark: SparkSession, rows: DataFrame, plans: list[SourcePlan]) ->
     for shift in range(RANK_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
         if not open_:
             return
-        state = spark.createDataFrame(
-            [(s, d, prefix, left, chance) for s, (prefix, left, p) in open_.items() for d, chance in p.chances.items()],
+        state = small_table(
+            spark, [(s, d, prefix, left, chance) for s, (prefix, left, p) in open_.items() for d, chance in p.chances.items()],
             "in_source string, in_doublings int, prefix long, left double, chance double")
         within = rows.join(F.broadcast(state), rows["source"].eqNullSafe(state["in_source"])
                            & (rows["doublings"] == state["in_doublings"]))

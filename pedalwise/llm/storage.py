@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalwise.sources.tables import read_table, shared_dir
 
@@ -25,6 +27,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few rows made by the driver. Unlike a plain list of rows, an
+    Arrow table needs no Python processes on the executors."""
+    declared = T.StructType.fromDDL(schema)
+    if not rows:
+        return spark.createDataFrame([], declared)
+    return spark.createDataFrame(pa.table([pa.array(column) for column in zip(*rows)], declared.names), declared)
+
+
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored ``documents`` table."""
     return read_table(spark, source_dir, "documents")
