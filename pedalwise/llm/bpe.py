@@ -36,7 +36,8 @@ WORDS = regex.compile(rf"\p{{L}}++|\p{{N}}|'(?:[stmd]|re|ve|ll)|[^{SPACE}\p{{L}}
 ASCII_WORDS = re.compile(r"[a-z]++|[0-9]|'(?:[stmd]|re|ve|ll)|[^\t-\r a-z0-9]++")
 SCAN_LIMIT = 64
 NO_MERGE = 1 << 40
-CACHED_WORDS = 500_000
+# About 30 MB for each Python process.
+CACHED_WORDS = 100_000
 
 
 def byte_characters() -> list[str]:
