@@ -133,7 +133,7 @@ def test_quality_report_matches_pandas(spark, odd_dir):
     report = {(r.dataset, r.column_name, r.check_name): r.failures
               for r in pipeline.transform_and_test(*raw, warehouse).collect()}
     for check in pipeline.DECLARED_CHECKS:
-        col = spark.read.parquet(f"{warehouse}/{check.dataset}").select(check.column).toPandas()[
+        col = spark.table(check.dataset).select(check.column).toPandas()[
             check.column]
         if check.kind == "not_null":
             want = int(col.isna().sum())

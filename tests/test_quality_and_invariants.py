@@ -47,11 +47,11 @@ def test_transform_and_test_report_and_published_tables(spark, small_dir):
     assert len(rows) == 18
     assert {(r.dataset, r.column_name, r.check_name) for r in rows} == {
         (c.dataset, c.column, c.kind) for c in pipeline.DECLARED_CHECKS}
-    staged = spark.read.parquet(f"{warehouse}/stage_trips")
+    staged = spark.table("stage_trips")
     for mart in ("hourly_pattern", "daily_demand", "daypart_demand"):
-        total = spark.read.parquet(f"{warehouse}/{mart}").agg(F.sum("rides")).first()[0]
+        total = spark.table(mart).agg(F.sum("rides")).first()[0]
         assert total == staged.count()
-    assert spark.read.parquet(f"{warehouse}/enrich_trips").count() == staged.count()
+    assert spark.table("enrich_trips").count() == staged.count()
     again = pipeline.transform_and_test(*raw, new_work_dir(spark, "test-warehouse"))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
 
@@ -105,7 +105,7 @@ def test_nightly_refresh_twice_appends_nothing_new(spark, small_dir):
     second = sorted(map(tuple, pipeline.nightly_refresh(*inputs, warehouse).collect()))
     assert first == second
     assert spark.read.parquet(f"{warehouse}/raw_trips_landed").count() == appended > 0
-    staged = spark.read.parquet(f"{warehouse}/stage_trips").count()
+    staged = spark.table("stage_trips").count()
     assert staged == staging.stage_trips(pipeline.append_landed_files(
         inputs[0], inputs[1], f"{warehouse}/raw_trips_landed")).count()
 
