@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwise.functions import RIDER_TYPES, clean_label, month_start, parse_local_time
+from pedalwise.operators.dedupe import keep_first
 from pedalwise.operators.joins import bounded_broadcast
+from pedalwise.plans.staging import (
+    TYPED_TRIP_COLUMNS,
+    rejection_reason,
+    trip_order,
+    type_trips,
+    with_parsed_times,
+)
 from pedalwise.sources.landing import line_quality, line_text
 from pedalwise.sources.schemas import TRIP_COLUMNS
 from pedalwise.sources.tables import read_growing_table
@@ -119,6 +127,44 @@ def timestamp_format_profile(raw: DataFrame) -> DataFrame:
         F.count_if(parse_local_time("v").isNotNull()).alias("parseable_rows"))
 
 
+def trip_file_recall(raw: DataFrame) -> DataFrame:
+    """What withdrawing each loaded file alone would do to the staged trips:
+    rides lost, gained and changed, and dates whose ride count changes.
+
+    Only the file that holds a ride's kept copy matters to that ride, and
+    without it the first copy of any other file takes its place. So the first
+    copy per ride and file is chosen, then the first two of those per ride;
+    staging is never repeated per file. Both choices drop rows before they
+    shuffle, which keeps a ride id with very many copies small.
+    """
+    per_file = keep_first(with_parsed_times(raw), ["ride_id", "source_file"], trip_order())
+    w = Window.partitionBy("ride_id").orderBy(*trip_order(["source_file"]))
+    best = per_file.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= 2)
+    staged = type_trips(best, keep=["source_file", "place"]).select(
+        "ride_id", "source_file", "place",
+        F.when(rejection_reason().isNull(), F.struct(*TYPED_TRIP_COLUMNS)).alias("trip"))
+    now, then = F.col("now"), F.col("then")
+    rides = staged.groupBy("ride_id").agg(
+        F.max(F.when(F.col("place") == 1, F.struct("source_file", "trip"))).alias("first"),
+        F.max(F.when(F.col("place") == 2, F.col("trip"))).alias("then")).select(
+        "first.source_file", F.col("first.trip").alias("now"), "then")
+    flags = [(now.isNotNull() & then.isNull()).alias("lost"), (now.isNull() & then.isNotNull()).alias("gained"),
+             (now.isNotNull() & then.isNotNull() & ~now.eqNullSafe(then)).alias("changed")]
+    no = F.lit(False)
+    effects = rides.select("source_file", F.inline(F.array(
+        F.struct(now["started_at"].cast("date").alias("day"), F.lit(-1).alias("rides"), *flags),
+        F.struct(then["started_at"].cast("date").alias("day"), F.lit(1).alias("rides"),
+                 no.alias("lost"), no.alias("gained"), no.alias("changed")))))
+    files = raw.select("source_file").distinct().select(
+        "source_file", F.lit(None).cast("date").alias("day"), F.lit(0).alias("rides"),
+        no.alias("lost"), no.alias("gained"), no.alias("changed"))
+    per_day = effects.union(files).groupBy("source_file", "day").agg(
+        F.sum("rides").alias("rides"), *[F.count_if(F.col(c)).alias(c) for c in ("lost", "gained", "changed")])
+    return per_day.groupBy("source_file").agg(
+        *[F.sum(c).alias(f"rides_{c}") for c in ("lost", "gained", "changed")],
+        F.count_if(F.col("day").isNotNull() & (F.col("rides") != 0)).alias("days_changed"))
+
+
 # ----------------------------------------------------------------- jobs
 
 def rider_type_spellings_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,3 +195,8 @@ def late_trip_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def timestamp_format_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forms of the raw time texts."""
     return timestamp_format_profile(read_growing_table(spark, source_dir, "raw_trips"))
+
+
+def trip_file_recall_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effect of withdrawing each loaded trip file."""
+    return trip_file_recall(read_growing_table(spark, source_dir, "raw_trips"))

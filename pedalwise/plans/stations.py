@@ -20,6 +20,10 @@ from pedalwise.sources.tables import new_work_dir, read_table
 
 TOP_STATIONS_PER_MONTH = 10
 TOP_ROUTES = 20
+# Grid for nearest-station lookups. No point of a cell is farther from its
+# centre than half a cell north plus half a cell east at the equator.
+CELLS_PER_DEGREE = 100
+CELL_RADIUS_KM = 111.2 / CELLS_PER_DEGREE
 
 
 def _count(name: str) -> F.Column:
@@ -245,23 +249,31 @@ def station_catalog(trips: DataFrame) -> DataFrame:
 def dockless_nearest_station(trips: DataFrame, catalog: DataFrame) -> DataFrame:
     """The nearest known station of every trip end without a station id.
 
-    Stations are few and fixed, and coordinates away from stations are coarse:
-    each distinct position is compared with the list of stations once. Both are
+    Positions are read by grid cell. A station can only be the nearest of some
+    point in a cell if it is at most two cell radii farther from the cell's
+    centre than the centre's own nearest station, so each trip end is compared
+    with those few alone, whatever the number of different positions. Both are
     NULL where a coordinate is unknown or no station has a position.
     """
     ends = trips.select("ride_id", F.inline(F.array(*[
         F.struct(F.lit(side).alias("side"), F.col(f"{side}_station_id").alias("known_id"),
                  F.col(f"{side}_lat").alias("lat"), F.col(f"{side}_lng").alias("lng"))
-        for side in ("start", "end")]))).filter(F.col("known_id").isNull())
+        for side in ("start", "end")]))).filter(F.col("known_id").isNull()).withColumns(
+        {f"cell_{c}": F.floor(F.col(c) * CELLS_PER_DEGREE) for c in ("lat", "lng")})
     stations = catalog.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).agg(
         F.collect_list(F.struct("station_id", "lat", "lng"))).scalar()
-    nearest = F.array_min(F.transform("stations", lambda s: F.struct(
+    centre = [(F.col(f"cell_{c}") + 0.5) / CELLS_PER_DEGREE for c in ("lat", "lng")]
+    from_centre = F.transform("stations", lambda s: F.struct(
+        haversine_km(*centre, s["lat"], s["lng"]).alias("km"), s.alias("station")))
+    cells = (ends.select("cell_lat", "cell_lng").dropna().distinct().withColumn("stations", stations)
+             .select("cell_lat", "cell_lng", from_centre.alias("by_km"))
+             .withColumn("reach", F.array_min("by_km")["km"] + 2 * CELL_RADIUS_KM)
+             .select("cell_lat", "cell_lng", F.transform(
+                 F.filter("by_km", lambda s: s["km"] <= F.col("reach")), lambda s: s["station"]).alias("near")))
+    nearest = F.array_min(F.transform("near", lambda s: F.struct(
         haversine_km("lat", "lng", s["lat"], s["lng"]).alias("distance_km"), s["station_id"].alias("station_id"))))
-    places = ends.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("lat", "lng").distinct(
-        ).withColumn("stations", stations)
-    found = bounded_broadcast(places.select("lat", "lng", nearest.alias("nearest")))
-    return ends.join(found, ["lat", "lng"], "left").select(
-        "ride_id", "side", "nearest.station_id", "nearest.distance_km")
+    return (ends.join(bounded_broadcast(cells), ["cell_lat", "cell_lng"], "left")
+            .withColumn("nearest", nearest).select("ride_id", "side", "nearest.station_id", "nearest.distance_km"))
 
 
 def station_name_conflicts(trips: DataFrame) -> DataFrame:

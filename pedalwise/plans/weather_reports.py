@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from pedalwise.functions import (
     exact_mean,
+    daypart,
     exact_sum,
+    is_weekend,
+    month_start,
+    pct,
     parse_decimal,
     parse_local_time,
     weather_state,
@@ -199,6 +203,41 @@ def daily_weather_summary(weather: DataFrame) -> DataFrame:
         F.count_if(F.col("precip_mm") > 0).alias("wet_hours"))
 
 
+def matched_rain_effect(span: DataFrame, counts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Rides in wet hours against the mean of comparable dry hours: those of
+    the same month, hour of day and kind of day (weekend or not).
+
+    Comparing like with like keeps the season and the commute out of the
+    figure. Hours without rides count as zero. Wet hours without a dry match
+    are only counted. All inputs are per hour, so nothing here grows with trips.
+    """
+    at = F.col("trip_hour")
+    wet = F.when(F.col("precip_mm") > 0, True).when(F.col("precip_mm") == 0, False)
+    hours = weather.select(F.col("weather_hour").alias("trip_hour"), wet.alias("wet")).filter(
+        (at == F.date_trunc("hour", at)) & F.col("wet").isNotNull()
+        & at.cast("date").between(span.select("start_date").scalar(), span.select("end_date").scalar()))
+    kind = {"month": month_start(at), "hour": F.hour(at), "weekend": is_weekend(at)}
+    ridden = counts.filter(F.col("member_casual").isin(*FIT_RIDER_TYPES))
+    slots = (hours.withColumns(kind).withColumn("member_casual", F.explode(F.array(*map(F.lit, FIT_RIDER_TYPES))))
+             .join(ridden, ["trip_hour", "member_casual"], "left")
+             .withColumn("rides", F.coalesce("rides", F.lit(0))))
+    alike = slots.groupBy(*kind, "member_casual").agg(
+        F.avg(F.when(~F.col("wet"), F.col("rides"))).alias("dry_mean"),
+        F.count_if(F.col("wet")).alias("wet_hours"),
+        F.sum(F.when(F.col("wet"), F.col("rides"))).alias("rides")).filter(F.col("wet_hours") > 0)
+    matched = F.col("dry_mean").isNotNull()
+
+    def total(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(matched, value)), F.lit(0))
+
+    return alike.groupBy(daypart("hour").alias("daypart"), "member_casual").agg(
+        total(F.col("wet_hours")).alias("wet_hours"),
+        F.sum(F.when(matched, 0).otherwise(F.col("wet_hours"))).alias("unmatched_hours"),
+        total(F.col("rides")).alias("rides"),
+        total(F.col("dry_mean") * F.col("wet_hours")).cast("double").alias("expected_rides")).withColumn(
+        "change_pct", pct(F.col("rides") - F.col("expected_rides"), "expected_rides"))
+
+
 def daypart_weather_sensitivity(daypart: DataFrame) -> DataFrame:
     """Average rides per date-daypart slot by precipitation bucket."""
     g = daypart.groupBy("daypart", "precip_bucket", "member_casual").agg(
@@ -264,3 +303,9 @@ def daypart_weather_sensitivity_job(spark: SparkSession, source_dir: str) -> Dat
     trips, weather, _ = staged_inputs(spark, source_dir)
     return daypart_weather_sensitivity(daypart_demand(hourly_trip_counts(trips), weather))
 
+
+def matched_rain_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effect of rain on rides, like hours compared."""
+    trips, weather, _ = staged_inputs(spark, source_dir)
+    span = trip_span(read_growing_table(spark, source_dir, "raw_trips"))
+    return matched_rain_effect(span, hourly_trip_counts(trips), weather)

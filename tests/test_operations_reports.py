@@ -12,8 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pedalwise.functions.labels import DAYPARTS, OVERNIGHT
 from pedalwise.plans import incremental, marts, raw_profiles, reports, staging, stations
 from pedalwise.plans import weather_reports as wr
+from pedalwise.sources import context
 from pedalwise.sources.tables import read_table
 
 
@@ -159,3 +161,64 @@ def test_repeated_files_name_the_first_delivery(spark):
         "file_name string, landed_at timestamp_ntz, line_no long, line string")
     assert sorted(rows(raw_profiles.repeated_file_deliveries(lines))) == [
         ("a", dt.datetime(2025, 1, 3), "b", 2), ("c", dt.datetime(2025, 1, 2), "b", 2)]
+
+
+def test_recalled_files_equal_staging_without_them(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "raw_trips").cache()
+    # A second delivery made up for the test: half of one file's rides again,
+    # with a later start, or an end that makes the earlier copy invalid.
+    again = raw.filter("crc32(ride_id) % 2 = 0").withColumns({
+        "source_file": F.lit("again.csv"), "member_casual": F.lit("casual"),
+        "ended_at": F.when(F.expr("crc32(ride_id) % 3 = 0"), F.col("started_at")).otherwise(F.col("ended_at")),
+        "start_station_id": F.when(F.expr("crc32(ride_id) % 3 = 0"), F.lit("1")).otherwise(F.col("start_station_id"))})
+    raw = raw.union(again.select(raw.columns)).cache()
+
+    def staged(rows_of):
+        return {r.ride_id: r for r in staging.stage_trips(rows_of).collect()}
+
+    now, expected = staged(raw), set()
+    files = [r[0] for r in raw.select("source_file").distinct().collect()]
+    for name in files:
+        then = staged(raw.filter(~F.col("source_file").eqNullSafe(F.lit(name))))
+        days, later = (Counter(r.trip_date for r in s.values()) for s in (now, then))
+        expected.add((name, len(now.keys() - then.keys()), len(then.keys() - now.keys()),
+                      sum(now[i] != then[i] for i in now.keys() & then.keys()),
+                      sum(days[d] != later[d] for d in days.keys() | later.keys())))
+    got = rows(raw_profiles.trip_file_recall(raw))
+    assert set(got) == expected and len(got) == len(files)
+    assert all(any(r[i] for r in got) for i in range(1, 5))
+
+
+def test_rain_is_compared_with_dry_hours_of_its_kind(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_trips")
+    staged, weather, _ = marts.staged_inputs(spark, small_dir)
+    counts = marts.hourly_trip_counts(staged).cache()
+    span = context.trip_span(raw)
+    first, last = span.first()
+    rides = {(r.trip_hour, r.member_casual): r.rides for r in counts.collect()}
+    wet, dry = [], defaultdict(list)
+    for r in weather.collect():
+        h = r.weather_hour
+        if r.precip_mm is None or h.minute or h.second or not first <= h.date() <= last:
+            continue
+        kind = (h.year, h.month, h.hour, h.weekday() >= 5)
+        if r.precip_mm > 0:
+            wet.append((h, kind))
+        elif r.precip_mm == 0:
+            dry[kind].append(h)
+    expected = defaultdict(lambda: [0, 0, 0, 0.0])
+    for h, kind in wet:
+        part = next((name for name, lo, hi in DAYPARTS if lo <= h.hour <= hi), OVERNIGHT)
+        for rider in ("member", "casual"):
+            out = expected[part, rider]
+            if kind not in dry:
+                out[1] += 1
+                continue
+            out[0] += 1
+            out[2] += rides.get((h, rider), 0)
+            out[3] += sum(rides.get((d, rider), 0) for d in dry[kind]) / len(dry[kind])
+    got = {r[:2]: r[2:] for r in rows(wr.matched_rain_effect(span, counts, weather))}
+    assert got.keys() == expected.keys() and got
+    for key, (hours, alone, ridden, usual) in expected.items():
+        change = 100 * (ridden - usual) / usual if usual else None
+        assert got[key] == (hours, alone, ridden, pytest.approx(usual), pytest.approx(change))
