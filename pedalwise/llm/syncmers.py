@@ -4,13 +4,14 @@ A k-mer (``K`` neighbouring characters) is an anchor if the smallest hash
 among its inner ``S``-character substrings lies at its first or last place.
 That depends on the k-mer alone, never on its surroundings, so an edit moves
 no anchor outside the edited stretch. A fingerprint keeps, for each of
-``BINS`` hash ranges, the smallest anchor hash of the whole text; the share of
-agreeing bins estimates the share of common anchors.
+``BINS`` hash ranges, the smallest anchor hash of the whole text and its place
+in the order of the kept anchors. Two texts are alike as far as they share
+anchors in the same order; the same paragraphs shuffled are not the same text.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha256
@@ -26,6 +27,8 @@ from pedalwise.llm.suffixes import window_minima
 
 K, S = 12, 4
 BINS = 64
+# What is kept of an anchor: its hash from 1 on (0: none) and its place.
+ANCHOR = np.dtype([("hash", ">u4"), ("place", "u1")])
 NO_ID = -(1 << 63)
 REPORT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
           "near_edited double, near_next double")
@@ -56,20 +59,30 @@ def closed_syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> np.ndarray:
-    """Smallest anchor hash per bin as a number from 1 to 65535; 0 if none."""
-    _, hashes = closed_syncmers(text)
-    bins = np.full(BINS, 0xFFFF, dtype=np.uint64)
-    seen = np.zeros(BINS, dtype=bool)
-    place = (hashes & np.uint64(BINS - 1)).astype(np.int64)
-    np.minimum.at(bins, place, (hashes >> np.uint64(16)) % np.uint64(0xFFFF))
-    seen[place] = True
-    return np.where(seen, bins + np.uint64(1), 0).astype(">u2")
+    """The smallest anchor of every bin, at its first position in the text."""
+    at, hashes = closed_syncmers(text)
+    low = np.full(BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    # The position in the low half makes the leftmost of equal hashes win.
+    np.minimum.at(low, (hashes & np.uint64(BINS - 1)).astype(np.int64),
+                  (hashes >> np.uint64(33) << np.uint64(32)) | at.astype(np.uint64))
+    used = np.flatnonzero(low != np.iinfo(np.uint64).max)
+    bins = np.zeros(BINS, dtype=ANCHOR)
+    bins["hash"][used] = (low[used] >> np.uint64(32)) + np.uint64(1)
+    bins["place"][used[np.argsort(low[used] & np.uint64(0xFFFFFFFF))]] = np.arange(len(used))
+    return bins
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of agreeing bins among those used by either; 1 for equal ones."""
-    used = np.count_nonzero((a != 0) | (b != 0))
-    return float(np.count_nonzero((a == b) & (a != 0)) / used) if used else 1.0
+    """Most shared anchors that follow one another in both texts, as a share of
+    the bins used by either; 1 for equal fingerprints."""
+    used = np.count_nonzero((a["hash"] != 0) | (b["hash"] != 0))
+    shared = np.flatnonzero((a["hash"] == b["hash"]) & (a["hash"] != 0))
+    # Longest rising run of places: the smallest end of a run of each length.
+    ends: list[int] = []
+    for place in b["place"][shared[np.argsort(a["place"][shared])]].tolist():
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends) / int(used) if used else 1.0
 
 
 class Document(NamedTuple):
@@ -112,9 +125,16 @@ def _report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               for i, c in enumerate(zip(*rows))], names)
 
 
-def _places(bounds: list[int], guests: dict[int, int], key: int) -> list[tuple[int, bool]]:
-    own = [(bisect_left(bounds, key), False)]
-    return own + [(guests[key], True)] if key in guests else own
+def _bucket(bounds: list[int], key: int, digest: int) -> int:
+    """The range of a row. An id that fills several ranges stands in ``bounds``
+    as often; its rows are dealt out by the hash of their text."""
+    first, parts = bisect_left(bounds, key), bisect_right(bounds, key) - bisect_left(bounds, key)
+    return first + max(parts - 1, 0) - ((digest + (1 << 63)) * parts >> 64)
+
+
+def _places(bounds: list[int], guests: dict[tuple[int, int], int], key: int, digest: int) -> list[tuple[int, bool]]:
+    own = [(_bucket(bounds, key, digest), False)]
+    return own + [(guests[key, digest], True)] if (key, digest) in guests else own
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:
@@ -124,25 +144,29 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     the last comes the first. Rows that share an id are ordered by a hash of
     their text. Null texts are empty. Columns: see ``REPORT``.
 
-    Ids are cut into ranges of about equal row counts, each read in order by
-    one task; only the first document of each range is sent twice, to the
-    range that ends where it begins.
+    Rows are cut into ranges of about equal counts, each read in order by one
+    task; only the first document of each range is sent twice, to the range
+    that ends where it begins.
     """
     spark = docs.sparkSession
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
+                        F.xxhash64(text).alias("digest"))
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = keyed.agg(F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 20 * ranges)).first()[0]
-    bounds = sorted(set(cuts or []))
-    bucket = F.udf(lambda key: bisect_left(bounds, key), "int")
-    tops = sorted(tuple(r) for r in keyed.select("key").groupBy(bucket("key").alias("b")).agg(F.max("key")).collect())
-    guests = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
+    bounds = sorted(cuts or [])
+    bucket = F.udf(partial(_bucket, bounds), "int")
+    # Rows run from high to low ids and from low to high hashes.
+    tops = sorted((r["bucket"], r["top"]["key"], ~r["top"]["turned"]) for r in keyed.select("key", "digest").groupBy(
+        bucket("key", "digest").alias("bucket")).agg(
+        F.max(F.struct("key", F.bitwise_not("digest").alias("turned"))).alias("top")).collect())
+    guests = {(key, digest): tops[(i + 1) % len(tops)][0] for i, (_, key, digest) in enumerate(tops)}
     places = F.udf(partial(_places, bounds, guests), "array<struct<bucket int, guest boolean>>")
-    return (keyed.select("doc_id", "text", "key", F.explode(places("key")).alias("place"))
-            .select("place.*", "doc_id", "text", "key")
+    return (keyed.select("doc_id", "text", "key", "digest", F.explode(places("key", "digest")).alias("place"))
+            .select("place.*", "doc_id", "text", "key", "digest")
             .repartition("bucket")
-            .sortWithinPartitions("bucket", "guest", F.desc("key"), F.xxhash64("text"))
+            .sortWithinPartitions("bucket", "guest", F.desc("key"), "digest")
             .select("bucket", "guest", "doc_id", "text").mapInArrow(_report, REPORT))
 
 

@@ -222,6 +222,36 @@ def test_edited_texts_take_the_next_document(spark):
     assert syncmers.fingerprint_report(empty(spark)).count() == 0
 
 
+def test_documents_of_one_id_follow_one_another(spark):
+    rows = [(i if i % 3 else None, f"letter {i} " * (i % 7 + 3), "a") for i in range(200)]
+    rows += [(7, f"note {i} " * 4, "a") for i in range(150)]
+    order = sorted(rows, key=lambda r: (-(1 << 63) if r[0] is None else r[0],
+                                        -xxhash.xxh64_intdigest(r[1], 42) + ((xxhash.xxh64_intdigest(r[1], 42) >> 63) << 64)),
+                   reverse=True)
+    expected = set()
+    for (doc_id, text, _), (_, after, _) in zip(order, order[1:] + order[:1]):
+        edited = syncmers.edited(text, after)
+        prints = [syncmers.fingerprint(t) for t in (text, edited, after)]
+        expected.add((doc_id, len(text), sha256(edited.encode()).hexdigest(), prints[0].tobytes().hex(),
+                      prints[1].tobytes().hex(), *(syncmers.likeness(prints[0], p) for p in prints[1:])))
+    got = [tuple(r) for r in syncmers.fingerprint_report(documents(spark, rows)).collect()]
+    assert set(got) == expected and len(got) == len(rows)
+
+
+def test_likeness_counts_shared_anchors_in_order():
+    parts = [" ".join(sha256(f"{part} {i}".encode()).hexdigest()[:7] for i in range(120)) for part in range(6)]
+    text, turned = " ".join(parts), " ".join(parts[::-1])
+    a, b = syncmers.fingerprint(text), syncmers.fingerprint(turned)
+    shared = [(x["place"], y["place"]) for x, y in zip(a, b) if x["hash"] == y["hash"] != 0]
+    assert len(shared) > 50
+    run = {}  # longest chain that ends with each shared anchor
+    for i, j in sorted(shared):
+        run[i, j] = 1 + max((n for (_, before), n in run.items() if before < j), default=0)
+    assert syncmers.likeness(a, b) == max(run.values()) / syncmers.BINS < 0.5
+    assert syncmers.likeness(a, a) == 1 and syncmers.likeness(a, syncmers.fingerprint("")) == 0
+    assert syncmers.likeness(a, syncmers.fingerprint(text + " and some more words")) > 0.9
+
+
 @pytest.mark.parametrize("url, want", [
     ("https://WWW.Example.com/en/1?x#y", ("www.example.com", "/en/1", "www.example.com/en/", "allow")),
     ("http://m.example.com/en/1", ("m.example.com", "/en/1", "example.com/en/", "block")),
