@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalwise.llm import bpe, mixing, simhash, suffixes, toxicity
-from pedalwise.llm.storage import materialize, read_documents
+from pedalwise.llm.storage import materialize, read_documents, temporary_steps
 from pedalwise.sources.tables import read_table
 
 
@@ -51,8 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    docs = read_documents(spark, source_dir)
+    """Apply all stages to the ``documents`` table. Once a stage is written, its
+    intermediate tables and the documents that it read are deleted."""
+    docs, read = read_documents(spark, source_dir), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        with temporary_steps(spark) as steps:
+            docs = materialize(stage(spark, docs, source_dir), name.replace(" ", "-"))
+            written = steps.pop()
+            steps += read
+        read = [written]
     return docs

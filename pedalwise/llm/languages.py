@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pedalwise.llm.storage import read_documents, remainder_bucket
+from pedalwise.llm.storage import read_documents, remainder_bucket, within_smallest_hashes
 
 NGRAMS = (1, 2, 3, 4)
 # N-grams are told apart by a hash of this many values.
@@ -114,7 +114,9 @@ def train(docs: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> LanguageMo
                         F.col("text").cast("string").alias("text")).where(
         F.col("language").isNotNull() & F.col("text").isNotNull() & (remainder_bucket("id") != 0))
     order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    picked = (known.select("id", "language").withColumn("n", F.row_number().over(order))
+    sizes = known.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
+    picked = (known.select("id", "language").join(F.broadcast(sizes), "language")
+              .where(within_smallest_hashes("id", per_language, F.col("rows"))).withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= per_language).select("id", "language").distinct())
 
     def pack(text: str) -> bytes | None:

@@ -20,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pedalwise.llm.storage import materialize, read_documents, remainder_bucket
+from pedalwise.llm.storage import materialize, read_documents, remainder_bucket, within_smallest_hashes
 from pedalwise.sources.tables import read_table
 
 # Names of groups of people that can stand for one another in a sentence,
@@ -124,14 +123,16 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS,
     """Fit on labelled documents outside the held-out fifth.
 
     At most ``max_rows`` labelled ids are used, picked by a hash of the id, and
-    near copies among them count once. Documents that share an id with
+    as many of their texts; near copies among them count once. Documents that share an id with
     conflicting labels count as toxic. The ``max_features`` words and word
     beginnings that differ most between the classes, by the z-score of their
     log odds over those rows, become features, besides all group names.
     Without any labelled row every text scores 0.
     """
-    wanted = (labels.where(F.col("toxic").isNotNull() & (remainder_bucket("doc_id") != 0))
-              .groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))
+    known = labels.select(F.col("doc_id").cast("long").alias("id"), "toxic").where(
+        F.col("toxic").isNotNull() & (remainder_bucket("id") != 0))
+    wanted = (known.where(within_smallest_hashes("id", max_rows, max(known.count(), 1)))
+              .groupBy("id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
 
@@ -161,7 +162,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS,
     begins = {v[:-1] for v in vocabulary if v.endswith("-")}
     used = F.udf(lambda words: [w for w in words if w in names or any(w[:n] in begins for n in BEGINNINGS)],
                  "array<string>")
-    sample = rows.select("toxic", used("words").alias("words")).toLocalIterator()
+    sample = rows.orderBy("copies", "toxic").limit(max_rows).select(
+        "toxic", used("words").alias("words")).toLocalIterator()
     # In a fixed order, so that rounding and with it the model is the same in every run.
     return fit_weights([(set(words), toxic) for words, toxic in sorted((r["words"], r["toxic"]) for r in sample)],
                        vocabulary)
@@ -185,8 +187,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Rows of ``docs`` whose text scores below 0.5, columns unchanged."""
-    score = F.pandas_udf(lambda texts: texts.map(model.score).astype("float64"), T.DoubleType())
-    return docs.where(score(F.coalesce(F.col("text").cast("string"), F.lit(""))) < 0.5)
+    score = F.udf(lambda text: float(model.score(text)), "double")
+    return docs.where(score(F.col("text").cast("string")) < 0.5)
 
 
 def toxicity_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
