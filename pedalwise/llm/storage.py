@@ -22,6 +22,14 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hold the session's Arrow batches to ``BATCH_BYTES``. Called before texts
+    are read, as results are often computed after the job's function returned."""
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if size(spark.conf.get(BATCH_SETTING)) > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, f"{BATCH_BYTES}b")
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[list[str]]:
     """Delete the tables that ``materialize`` writes within the block at its
@@ -48,12 +56,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{shared_dir(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"
     if (steps := _steps.get()) is not None:
         steps.append(path)
-    before = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(BATCH_SETTING, before)
+    limit_batches(spark)
+    df.write.option("compression", "zstd").parquet(path)
     # Shuffle files of the finished step go once the JVM drops their handles.
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
@@ -70,6 +74,7 @@ def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored ``documents`` table."""
+    limit_batches(spark)
     return read_table(spark, source_dir, "documents")
 
 
