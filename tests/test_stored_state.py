@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pedalwise.operators.graph import connected_components, weighted_pagerank
 from pedalwise.plans import incremental, marts, staging
 from pedalwise.sources import context
 from pedalwise.sources.landing import parse_trip_lines
+from pedalwise.sources.schemas import TRIP_COLUMNS
 from pedalwise.sources.tables import new_work_dir, read_table
 
 
@@ -78,3 +80,27 @@ def test_long_chain_is_one_component_and_unfinished_ranks_raise(spark):
     assert {r.component_id for r in connected_components(nodes, chain).collect()} == {0}
     with pytest.raises(RuntimeError):
         weighted_pagerank(chain.selectExpr("a src", "b dst", "1 weight"), max_checks=1)
+
+
+def test_a_merge_adds_files_and_rewrites_none(spark, tmp_path):
+    """The trips are made up for the test."""
+    store = incremental.StagedTripStore(spark, str(tmp_path / "rides"), folders=2)
+
+    def merge(*trips):
+        rows = spark.createDataFrame(trips, "ride_id string, started_at string, ended_at string")
+        load = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in TRIP_COLUMNS])
+        return {r.ride_id: r.started_at.hour for r in store.merge(load).collect()}
+
+    def files():
+        return set((tmp_path / "rides").rglob("*.parquet"))
+
+    end = "2025-01-01 12:00:00"
+    first = [(r, "2025-01-01 10:00:00", end) for r in ("R1", "R2", None)]
+    assert merge(*first) == {"R1": 10, "R2": 10, None: 10}
+    before = files()
+    better = [("R1", "2025-01-01 09:00:00", end), (None, "2025-01-01 08:00:00", end), ("R2", "2025-01-01 11:00:00", end)]
+    assert merge(*better) == {"R1": 9, "R2": 10, None: 8}
+    assert before < files()
+    before = files()
+    assert merge(*first, *better) == {"R1": 9, "R2": 10, None: 8} and files() == before
+    assert merge(("R1", "2025-01-01 07:00:00", "2025-01-01 06:00:00")) == {"R2": 10, None: 8}
