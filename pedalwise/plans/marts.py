@@ -181,8 +181,8 @@ def hourly_pattern_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stored_hourly_counts(trips: DataFrame) -> DataFrame:
-    """``hourly_trip_counts``, computed once and stored: the demand marts read
-    them both for the rides and for the hours whose weather counts."""
+    """``hourly_trip_counts``, computed once and stored: the demand marts and the
+    weather reports read them both for the rides and for the hours that count."""
     return store_step(hourly_trip_counts(trips), "hourly-counts")
 
 

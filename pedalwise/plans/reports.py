@@ -28,8 +28,8 @@ from pedalwise.plans.marts import (
     daily_demand,
     duration_seconds,
     enrich_trips,
-    hourly_trip_counts,
     staged_inputs,
+    stored_hourly_counts,
 )
 
 # Duration bins of the histogram, in minutes; trips of the last bin's start
@@ -371,7 +371,7 @@ def member_share_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def rides_by_weather_bucket_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily demand by weather bucket."""
     trips, weather, holidays = staged_inputs(spark, source_dir)
-    return rides_by_weather_bucket(daily_demand(hourly_trip_counts(trips), weather, holidays))
+    return rides_by_weather_bucket(daily_demand(stored_hourly_counts(trips), weather, holidays))
 
 
 def duration_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pedalwise.plans.marts import (
     daypart_demand,
     hourly_trip_counts,
     staged_inputs,
+    stored_hourly_counts,
 )
 from pedalwise.plans.staging import stage_weather
 from pedalwise.sources.context import trip_span
@@ -252,7 +253,7 @@ def daypart_weather_sensitivity(daypart: DataFrame) -> DataFrame:
 def rain_vs_dry_hours_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rides per hour by weather state."""
     trips, weather, _ = staged_inputs(spark, source_dir)
-    return rain_vs_dry_hours(hourly_trip_counts(trips), weather)
+    return rain_vs_dry_hours(stored_hourly_counts(trips), weather)
 
 
 def hourly_temperature_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,14 +265,14 @@ def hourly_temperature_response_job(spark: SparkSession, source_dir: str) -> Dat
 def weather_demand_fit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily demand regressed on temperature and precipitation."""
     trips, weather, holidays = staged_inputs(spark, source_dir)
-    return weather_demand_fit(daily_demand(hourly_trip_counts(trips), weather, holidays))
+    return weather_demand_fit(daily_demand(stored_hourly_counts(trips), weather, holidays))
 
 
 def demand_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dates with unexpected demand."""
     trips, weather, holidays = staged_inputs(spark, source_dir)
     path = f"{new_work_dir(spark, 'demand-anomalies')}/daily"
-    daily_demand(hourly_trip_counts(trips), weather, holidays).write.parquet(path)
+    daily_demand(stored_hourly_counts(trips), weather, holidays).write.parquet(path)
     return demand_anomalies(spark.read.parquet(path), weather)
 
 
@@ -301,7 +302,7 @@ def daily_weather_summary_job(spark: SparkSession, source_dir: str) -> DataFrame
 def daypart_weather_sensitivity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rain sensitivity per daypart."""
     trips, weather, _ = staged_inputs(spark, source_dir)
-    return daypart_weather_sensitivity(daypart_demand(hourly_trip_counts(trips), weather))
+    return daypart_weather_sensitivity(daypart_demand(stored_hourly_counts(trips), weather))
 
 
 def matched_rain_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:

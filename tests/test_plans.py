@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from pedalwise.plans import marts, staging
+from pedalwise.plans import marts, staging, weather_reports
 from pedalwise.sources.tables import read_table
 
 
@@ -53,3 +53,9 @@ def test_scan_prunes_columns(spark, small_dir):
     raw = read_table(spark, small_dir, "raw_trips")
     text = full_plan(raw.select("member_casual").groupBy("member_casual").count())
     assert "ReadSchema: struct<member_casual:string>" in text
+
+
+def test_weather_reports_stage_the_trips_once(spark, small_dir):
+    for job in (weather_reports.rain_vs_dry_hours_job,):
+        # What is left to run reads stored hourly counts, not the raw trips.
+        assert not [f for f in job(spark, small_dir).inputFiles() if "raw_trips" in f]
