@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_SECOND = 1_000_000
-_SECONDS_PER_HOUR = 3600
 
 
 def _col(c: Column | str) -> Column:
@@ -23,15 +22,21 @@ def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock time. Built from its
     parts: ``timestampdiff`` moves times that the session's zone skips."""
     t = _col(ts)
-    minutes = (F.unix_date(t.cast("date")).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    minutes = epoch_hours(t) * 60 + F.minute(t)
     return minutes * (60 * _MICROS_PER_SECOND) + (F.date_part(F.lit("SECOND"), t) * _MICROS_PER_SECOND).cast("long")
 
 
+def epoch_hours(ts: Column | str) -> Column:
+    """Whole clock hours since the epoch, also before 1970."""
+    t = _col(ts)
+    return F.unix_date(t.cast("date")).cast("long") * 24 + F.hour(t)
+
+
 def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since the epoch, fractions floored (also before 1970)."""
-    m = epoch_micros(ts)
-    whole = m - F.pmod(m, F.lit(_MICROS_PER_SECOND))
-    return (whole / F.lit(_MICROS_PER_SECOND)).cast("long")
+    """Whole seconds since the epoch, fractions floored (also before 1970).
+    Whole parts only: decimal fractions would cost far more than all the rest."""
+    t = _col(ts)
+    return (epoch_hours(t) * 60 + F.minute(t)) * 60 + F.second(t)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -45,9 +50,7 @@ def hour_boundaries_between(start: Column | str, end: Column | str) -> Column:
     Both ends are floored to the hour first, so 10:59 to 11:00 crosses one
     boundary although only a minute passes.
     """
-    h = F.lit(_SECONDS_PER_HOUR)
-    s, e = epoch_seconds(start), epoch_seconds(end)
-    return ((e - F.pmod(e, h)) - (s - F.pmod(s, h))) / h
+    return epoch_hours(end) - epoch_hours(start)
 
 
 def hour_start(ts: Column | str) -> Column:

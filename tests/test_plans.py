@@ -59,3 +59,8 @@ def test_weather_reports_stage_the_trips_once(spark, small_dir):
     for job in (weather_reports.rain_vs_dry_hours_job,):
         # What is left to run reads stored hourly counts, not the raw trips.
         assert not [f for f in job(spark, small_dir).inputFiles() if "raw_trips" in f]
+
+
+def test_staging_computes_times_without_decimals(spark, small_dir):
+    trips = staging.stage_trips(read_table(spark, small_dir, "raw_trips"))
+    assert "decimal(" not in full_plan(trips.select("start_station_id", "end_station_id", "trip_duration_min"))
