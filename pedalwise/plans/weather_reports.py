@@ -259,7 +259,7 @@ def rain_vs_dry_hours_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_temperature_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rides per hour by temperature band."""
     trips, weather, _ = staged_inputs(spark, source_dir)
-    return hourly_temperature_response(hourly_trip_counts(trips), weather)
+    return hourly_temperature_response(stored_hourly_counts(trips), weather)
 
 
 def weather_demand_fit_job(spark: SparkSession, source_dir: str) -> DataFrame:

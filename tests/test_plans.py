@@ -56,7 +56,7 @@ def test_scan_prunes_columns(spark, small_dir):
 
 
 def test_weather_reports_stage_the_trips_once(spark, small_dir):
-    for job in (weather_reports.rain_vs_dry_hours_job,):
+    for job in (weather_reports.rain_vs_dry_hours_job, weather_reports.hourly_temperature_response_job):
         # What is left to run reads stored hourly counts, not the raw trips.
         assert not [f for f in job(spark, small_dir).inputFiles() if "raw_trips" in f]
 
