@@ -104,3 +104,17 @@ def test_a_merge_adds_files_and_rewrites_none(spark, tmp_path):
     before = files()
     assert merge(*first, *better) == {"R1": 9, "R2": 10, None: 8} and files() == before
     assert merge(("R1", "2025-01-01 07:00:00", "2025-01-01 06:00:00")) == {"R2": 10, None: 8}
+
+
+def test_a_merge_compares_only_the_rides_it_changes(spark, tmp_path):
+    """The trips are made up for the test."""
+    store = incremental.StagedTripStore(spark, str(tmp_path / "rides"), folders=1)
+
+    def load(**starts):
+        rows = spark.createDataFrame(list(starts.items()), "ride_id string, started_at string")
+        return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in TRIP_COLUMNS])
+
+    store.merge(load(R1="2025-01-01 10:00:00", R2="2025-01-01 10:00:00", R3="2025-01-01 10:00:00"))
+    before, after = store.compare(load(R1="2025-01-01 09:00:00", R2="2025-01-01 11:00:00", R4="2025-01-01 12:00:00"))
+    assert [r.ride_id for r in before.collect()] == ["R1"]
+    assert sorted(r.ride_id for r in after.collect()) == ["R1", "R4"]
